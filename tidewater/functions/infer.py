@@ -1,0 +1,48 @@
+"""Infer column types of text columns, like CSV ``inferSchema``, with one aggregation.
+
+Each column is checked against integer, long, decimal and boolean forms in a
+single pass (partial aggregation, one small result row), then cast to the
+narrowest type every non-null value fits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_INTEGER = r"^[+-]?\d+$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_BOOLEAN = r"^(?i)(true|false)$"
+
+
+def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    checks = []
+    for c in columns:
+        v = F.col(c)
+        as_long = v.try_cast("bigint")
+        checks += [
+            F.bool_and(F.when(v.isNull(), True).otherwise(v.rlike(_INTEGER) & as_long.isNotNull())).alias(f"{c}__long"),
+            F.bool_and(F.when(v.isNull(), True).otherwise(
+                v.rlike(_INTEGER) & as_long.between(-2147483648, 2147483647))).alias(f"{c}__int"),
+            F.bool_and(F.when(v.isNull(), True).otherwise(v.rlike(_DECIMAL))).alias(f"{c}__double"),
+            F.bool_and(F.when(v.isNull(), True).otherwise(v.rlike(_BOOLEAN))).alias(f"{c}__bool"),
+            F.count(v).alias(f"{c}__n"),
+        ]
+    verdict = df.agg(*checks).first()
+    out = []
+    for c in columns:
+        if verdict[f"{c}__n"] == 0:
+            out.append(F.col(c))
+        elif verdict[f"{c}__int"]:
+            out.append(F.col(c).cast("int").alias(c))
+        elif verdict[f"{c}__long"]:
+            out.append(F.col(c).cast("bigint").alias(c))
+        elif verdict[f"{c}__double"]:
+            out.append(F.col(c).cast("double").alias(c))
+        elif verdict[f"{c}__bool"]:
+            out.append(F.lower(F.col(c)).cast("boolean").alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
