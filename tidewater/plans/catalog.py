@@ -52,25 +52,37 @@ def attribute_lists(meta: DataFrame) -> DataFrame:
         "category", F.coalesce("attributes", F.array().cast("array<string>")).alias("attributes"))
 
 
-def cleanse(entries_df: DataFrame, meta: DataFrame, attribute_columns: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
+def declared_attribute_map(meta: DataFrame) -> dict[str, list[str]]:
+    """Declared category -> its attribute names, read from the single metadata document
+    (configuration-sized, so it is brought to the driver once per job)."""
+    return {r["category"]: sorted(r["attributes"]) for r in attribute_lists(meta).collect()}
+
+
+def cleanse(entries_df: DataFrame, attributes: dict[str, list[str]],
+            attribute_columns: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
     """Current valid entry per (category, id) of each declared category.
 
     Keeps entries with ``isCategoryValid`` true (false and null dropped) whose category
     is declared exactly; the newest entry per key wins (version, then later landed);
     ``popular`` null becomes false; an attribute keeps its value only where the
     entry's category declares it.  Validity is applied before de-duplication, so an
-    invalid newest version leaves the older valid one current.
+    invalid newest version leaves the older valid one current.  ``attributes`` maps
+    each declared category to its attribute names (see ``declared_attribute_map``);
+    it is applied as a literal map, so no join is needed.
     """
-    valid = entries_df.where(F.col("isCategoryValid"))
-    # The attribute lists come from one small metadata document: safe to broadcast.
-    declared = valid.join(F.broadcast(attribute_lists(meta)), "category", "inner")
-    newest_rows = cdc.latest_per_key(declared, PRODUCT_KEY, newest())
+    pairs = []
+    for cat, names in attributes.items():
+        pairs += [F.lit(cat), F.array(*[F.lit(n) for n in names]).cast("array<string>")]
+    declared = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,array<string>>")
+    tagged = entries_df.where(F.col("isCategoryValid")).withColumn(
+        "_attributes", F.element_at(declared, F.col("category")))
+    newest_rows = cdc.latest_per_key(tagged.where(F.col("_attributes").isNotNull()), PRODUCT_KEY, newest())
     out = []
     for c in entries_df.columns:
         if c == "popular":
             out.append(F.coalesce(F.col(c), F.lit(False)).alias(c))
         elif c in attribute_columns:
-            out.append(F.when(F.array_contains("attributes", c), F.col(c)).alias(c))
+            out.append(F.when(F.array_contains("_attributes", c), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return newest_rows.select(*out)
@@ -125,7 +137,7 @@ def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame,
     one table per declared category.  Returns the declared categories."""
     e = feed_entries(feed, ALL_FIELDS)
     write_csv(ratings(e.where(F.col("isCategoryValid"))), f"{output.rstrip('/')}/ratings")
-    cleansed = cleanse(e.drop("imgs", "reviews"), meta).persist()
+    cleansed = cleanse(e.drop("imgs", "reviews"), declared_attribute_map(meta)).persist()
     layout = table_columns(feed, meta).collect()   # one row per (category, column): metadata-sized
     categories = [r["category"] for r in declared_categories(meta).collect()]
     try:
@@ -174,7 +186,7 @@ def product_cleansing_ratings(spark: SparkSession, tables: str) -> DataFrame:
 def current_product_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews of the current cleansed version of each product only."""
     e = entries(spark, tables, (*FLAT_FIELDS, "reviews"), distinct_documents=False)
-    chosen = cleanse(e, read_table(spark, tables, META))
+    chosen = cleanse(e, declared_attribute_map(read_table(spark, tables, META)))
     return chosen.select("category", "id", F.inline("reviews")).select(
         "category", "id", "content", "name", "rating", "title")
 
