@@ -75,7 +75,7 @@ def cleanse(entries_df: DataFrame, attributes: dict[str, list[str]],
         pairs += [F.lit(cat), F.array(*[F.lit(n) for n in names]).cast("array<string>")]
     declared = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,array<string>>")
     tagged = entries_df.where(F.col("isCategoryValid")).withColumn(
-        "_attributes", F.element_at(declared, F.col("category")))
+        "_attributes", F.try_element_at(declared, F.col("category")))
     newest_rows = cdc.latest_per_key(tagged.where(F.col("_attributes").isNotNull()), PRODUCT_KEY, newest())
     out = []
     for c in entries_df.columns:

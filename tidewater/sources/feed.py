@@ -69,7 +69,7 @@ def envelope_text(body: Column, key: str = ENVELOPE_KEY) -> Column:
     or when the body is not a JSON object."""
     envelope = F.from_json(body, T.MapType(T.StringType(), T.StringType()))
     matching = F.map_filter(envelope, lambda k, v: F.lower(k) == key.lower())
-    return F.element_at(F.map_values(matching), 1)
+    return F.try_element_at(F.map_values(matching), F.lit(1))
 
 
 def parse_products(body: Column, element: T.DataType) -> Column:
