@@ -43,7 +43,11 @@ WITH docs AS (
     TRY_CAST(json_extract(e, '$."price"') AS BIGINT) AS price,
     TRY_CAST(json_extract(e, '$."rating"') AS DOUBLE) AS rating,
     json_extract_string(e, '$."specs"') AS specs,
-    json_extract_string(e, '$."title"') AS title
+    json_extract_string(e, '$."title"') AS title,
+    CAST(json_extract(e, '$."imgs"') AS VARCHAR[]) AS imgs,
+    from_json(json_extract(e, '$."reviews"'),
+              '[{"content": "VARCHAR", "name": "VARCHAR", "rating": "VARCHAR", "title": "VARCHAR"}]') AS reviews,
+    e AS entry_json
   FROM elems WHERE json_type(e) = 'OBJECT'
 ), sides AS (
   SELECT *, landed_at < TIMESTAMPTZ '2024-04-01 00:00:00+00' AS stored FROM entries
@@ -209,6 +213,172 @@ WHERE bad IS NOT NULL OR a IS NULL OR json_type(a) <> 'ARRAY'
                       lambda x: json_type(x) <> 'NULL')) = 0
 """
 
+
+ALL_FIELDS = ('Brand, DisplaySize, "For", Genre, HasSSD, "Language", ProcessedTimestamp, Processor, RAM, "Type", '
+              'category, eta, id, imgs, inStock, isCategoryValid, popular, price, rating, reviews, specs, title')
+
+FEED_PRODUCTS_SQL = ENTRIES_SQL + f"""
+SELECT doc_id, landed_at, pos, {ALL_FIELDS} FROM entries
+"""
+
+# Declared categories and their attributes: the keys of each object-valued child.
+METADATA_SQL = """
+, meta AS (SELECT body FROM category_meta ORDER BY published_at DESC, meta_id DESC LIMIT 1)
+, declared AS (SELECT unnest(json_keys(body)) AS category, body FROM meta)
+, children AS (
+  SELECT category, child, json_extract(spec, '$."' || child || '"') AS v FROM (
+    SELECT category, spec, unnest(CASE WHEN json_type(spec) = 'OBJECT' THEN json_keys(spec) END) AS child
+    FROM (SELECT category, json_extract(body, '$."' || category || '"') AS spec FROM declared)))
+, attrs AS (
+  SELECT DISTINCT category, unnest(json_keys(v)) AS attribute FROM children WHERE json_type(v) = 'OBJECT')
+"""
+
+ATTRIBUTES = ("Brand", "RAM", "Type", "Genre", "Language", "For", "DisplaySize", "HasSSD")
+CLEANSED_SQL = ENTRIES_SQL + METADATA_SQL + f"""
+, flags AS (
+  SELECT d.category, {", ".join(f"coalesce(bool_or(a.attribute = '{n}'), false) AS has_{n}" for n in ATTRIBUTES)}
+  FROM declared d LEFT JOIN attrs a ON a.category = d.category GROUP BY d.category)
+, chosen AS (
+  SELECT e.*, {", ".join(f"f.has_{n}" for n in ATTRIBUTES)} FROM entries e JOIN flags f ON e.category = f.category
+  WHERE e.isCategoryValid
+  QUALIFY row_number() OVER (PARTITION BY e.category, e.id ORDER BY {NEWEST}) = 1)
+"""
+
+PRODUCT_CLEANSING_SQL = CLEANSED_SQL + f"""
+SELECT category, id, ProcessedTimestamp, title, price, eta, inStock, coalesce(popular, false) AS popular,
+       rating, specs, {", ".join(f'CASE WHEN has_{n} THEN "{n}" END AS "{n}"' for n in ATTRIBUTES)}
+FROM chosen
+"""
+
+CURRENT_PRODUCT_REVIEWS_SQL = CLEANSED_SQL + """
+SELECT category, id, r.content, r.name, r.rating, r.title
+FROM (SELECT category, id, unnest(reviews) AS r FROM chosen)
+"""
+
+REVIEWS_OUTER = """
+SELECT id, r.content, r.name, r.rating, r.title FROM (
+  SELECT id, unnest(CASE WHEN len(coalesce(reviews, [])) = 0
+                         THEN [NULL::STRUCT(content VARCHAR, name VARCHAR, rating VARCHAR, title VARCHAR)]
+                         ELSE reviews END) AS r
+  FROM entries {where})
+"""
+PRODUCT_CLEANSING_RATINGS_SQL = ENTRIES_SQL + REVIEWS_OUTER.format(where="WHERE isCategoryValid")
+CATEGORY_SPLIT_RATINGS_SQL = ENTRIES_SQL + REVIEWS_OUTER.format(where="")
+
+CATEGORY_SPLIT_SQL = ENTRIES_SQL + f"""
+SELECT {FLAT} FROM entries
+"""
+
+CATEGORY_PARTITION_OVERWRITE_SQL = ENTRIES_SQL + f"""
+SELECT {FLAT} FROM sides s
+WHERE stored AND NOT EXISTS (
+  SELECT 1 FROM sides i WHERE NOT i.stored AND i.category IS NOT DISTINCT FROM s.category)
+UNION ALL
+SELECT {FLAT} FROM sides WHERE NOT stored
+"""
+
+CATEGORY_CDC_MERGE_SQL = ENTRIES_SQL + STORED_CURRENT + f"""
+, both_sides AS (
+  SELECT *, 0 AS side FROM stored_current UNION ALL BY NAME SELECT *, 1 AS side FROM incoming_current)
+SELECT {FLAT} FROM both_sides
+QUALIFY row_number() OVER (
+  PARTITION BY category, id, CASE WHEN category IS NULL OR id IS NULL THEN side END
+  ORDER BY ProcessedTimestamp DESC NULLS LAST, side DESC) = 1
+"""
+
+REPLACE_FIELDS = ('Brand, DisplaySize, "For", Genre, HasSSD, "Language", ProcessedTimestamp, Processor, RAM, '
+                  '"Type", category, eta, id, imgs, inStock, isCategoryValid, popular, price, rating, specs, title')
+LATEST_OF_CATEGORY = """
+, s_latest AS (
+  SELECT * FROM sides WHERE stored AND id IS NOT NULL AND ProcessedTimestamp IS NOT NULL
+  QUALIFY ProcessedTimestamp = max(ProcessedTimestamp) OVER (PARTITION BY id))
+, i_latest AS (
+  SELECT * FROM sides WHERE NOT stored AND id IS NOT NULL AND ProcessedTimestamp IS NOT NULL
+  QUALIFY ProcessedTimestamp = max(ProcessedTimestamp) OVER (PARTITION BY id))
+, s_cat AS (SELECT * FROM s_latest WHERE category = 'Beauty')
+, i_cat AS (SELECT * FROM i_latest WHERE category = 'Beauty')
+"""
+
+CATEGORY_CDC_REPLACE_SQL = ENTRIES_SQL + LATEST_OF_CATEGORY + f"""
+SELECT {REPLACE_FIELDS} FROM s_cat s WHERE NOT EXISTS (SELECT 1 FROM i_cat i WHERE i.id = s.id)
+UNION ALL
+SELECT {REPLACE_FIELDS} FROM i_cat
+"""
+
+CATEGORY_NEW_PRODUCTS_SQL = ENTRIES_SQL + LATEST_OF_CATEGORY + f"""
+SELECT {REPLACE_FIELDS} FROM i_cat i WHERE NOT EXISTS (SELECT 1 FROM s_cat s WHERE s.id = i.id)
+"""
+
+PRODUCTS_IN_MANY_CATEGORIES_SQL = ENTRIES_SQL + """
+SELECT id, list_sort(list(DISTINCT category)) AS categories FROM entries
+WHERE id IS NOT NULL AND category IS NOT NULL
+GROUP BY id HAVING count(DISTINCT category) >= 2
+"""
+
+ENTRY_KEYS = """
+, entry_keys AS (
+  SELECT doc_id, pos, landed_at, category, entry_json, unnest(json_keys(entry_json)) AS key FROM entries)
+"""
+
+METADATA_ATTRIBUTE_CHECK_SQL = ENTRIES_SQL + METADATA_SQL + ENTRY_KEYS + """
+, stats AS (
+  SELECT category, key, bool_or(json_type(json_extract(entry_json, '$."' || key || '"')) <> 'NULL') AS has_value
+  FROM entry_keys GROUP BY category, key)
+SELECT a.category, a.attribute,
+       coalesce(bool_or(s.key = a.attribute AND s.has_value), false) AS present,
+       CASE WHEN NOT coalesce(bool_or(s.key = a.attribute AND s.has_value), false)
+            THEN min(s.key) FILTER (WHERE lower(s.key) = lower(a.attribute) AND s.key <> a.attribute) END
+         AS case_variant
+FROM attrs a LEFT JOIN stats s ON s.category = a.category
+GROUP BY a.category, a.attribute
+"""
+
+FIXED = ("category", "eta", "id", "inStock", "popular", "price", "rating", "specs", "title", "ProcessedTimestamp")
+CATEGORY_TABLE_COLUMNS_SQL = ENTRIES_SQL + METADATA_SQL + ENTRY_KEYS + f"""
+, allowed AS (
+  SELECT category, unnest([{", ".join(f"'{c}'" for c in FIXED)}]) AS column_name FROM declared
+  UNION SELECT category, attribute FROM attrs)
+, present AS (
+  SELECT DISTINCT a.category, a.column_name FROM allowed a
+  WHERE a.column_name IN (SELECT key FROM entry_keys))
+SELECT category, column_name,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY column_name COLLATE C) AS INTEGER) AS ordinal
+FROM present
+"""
+
+FEED_SCHEMA_DRIFT_SQL = ENTRIES_SQL + ENTRY_KEYS + """
+, months AS (SELECT strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS entries
+             FROM entries GROUP BY 1)
+, fields AS (SELECT DISTINCT key AS field FROM entry_keys)
+, counts AS (SELECT strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, key AS field, count(*) AS n
+             FROM entry_keys GROUP BY 1, 2)
+SELECT m.month, f.field, m.entries, coalesce(c.n, 0) AS with_field
+FROM months m CROSS JOIN fields f LEFT JOIN counts c ON c.month = m.month AND c.field = f.field
+"""
+
+FIRST_SEEN_PRODUCTS_SQL = ENTRIES_SQL + """
+SELECT id, f.doc_id AS first_doc_id, f.landed_at AS first_landed_at, f.category AS first_category FROM (
+  SELECT id, arg_min({'doc_id': doc_id, 'landed_at': landed_at, 'category': category}, (landed_at, doc_id, pos)) AS f
+  FROM entries WHERE id IS NOT NULL GROUP BY id)
+"""
+
+PRODUCT_KEY_HEAVY_HITTERS_SQL = ENTRIES_SQL + """
+SELECT id, n / sum(n) OVER () AS share FROM (
+  SELECT id, count(*) AS n FROM entries WHERE id IS NOT NULL GROUP BY id)
+QUALIFY n >= 0.01 * sum(n) OVER ()
+"""
+
+FLIGHTS_TO_PARQUET_SQL = """
+SELECT leg_id, flight_date, carrier, flight_no, origin, dest, sched_dep, dep_delay_min, arr_delay_min,
+       cancelled, distance_km
+FROM flight_legs
+"""
+
+MUSIC_ITEMS_TO_JSON_SQL = """
+SELECT artist, song_title, nullif(albumtitle, '') AS albumtitle, release_year, price, genres, awards, details
+FROM music_items
+"""
+
 ORACLES = {
     "latest_product_versions": LATEST_PRODUCT_VERSIONS_SQL,
     "latest_product_with_ties": LATEST_PRODUCT_WITH_TIES_SQL,
@@ -228,4 +398,24 @@ ORACLES = {
     "late_product_entries": LATE_PRODUCT_ENTRIES_SQL,
     "feed_duplicate_documents": FEED_DUPLICATE_DOCUMENTS_SQL,
     "feed_bad_documents": FEED_BAD_DOCUMENTS_SQL,
+    "feed_products": FEED_PRODUCTS_SQL,
+    "product_cleansing": PRODUCT_CLEANSING_SQL,
+    "product_feed_stream_ingest": PRODUCT_CLEANSING_SQL,
+    "product_cleansing_incremental": PRODUCT_CLEANSING_SQL,
+    "current_product_reviews": CURRENT_PRODUCT_REVIEWS_SQL,
+    "product_cleansing_ratings": PRODUCT_CLEANSING_RATINGS_SQL,
+    "category_split_ratings": CATEGORY_SPLIT_RATINGS_SQL,
+    "category_split": CATEGORY_SPLIT_SQL,
+    "category_partition_overwrite": CATEGORY_PARTITION_OVERWRITE_SQL,
+    "category_cdc_merge": CATEGORY_CDC_MERGE_SQL,
+    "category_cdc_replace": CATEGORY_CDC_REPLACE_SQL,
+    "category_new_products": CATEGORY_NEW_PRODUCTS_SQL,
+    "products_in_many_categories": PRODUCTS_IN_MANY_CATEGORIES_SQL,
+    "metadata_attribute_check": METADATA_ATTRIBUTE_CHECK_SQL,
+    "category_table_columns": CATEGORY_TABLE_COLUMNS_SQL,
+    "feed_schema_drift": FEED_SCHEMA_DRIFT_SQL,
+    "first_seen_products": FIRST_SEEN_PRODUCTS_SQL,
+    "product_key_heavy_hitters_approx": PRODUCT_KEY_HEAVY_HITTERS_SQL,
+    "flights_to_parquet": FLIGHTS_TO_PARQUET_SQL,
+    "music_items_to_json": MUSIC_ITEMS_TO_JSON_SQL,
 }
