@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cdc
+from ..operators.cleanse import flag_required
 from ..operators.ordering import number_rows
 from ..session import read_table
 from ..sources.landed_csv import CUSTOMER_COLUMNS, with_header
@@ -36,14 +37,6 @@ def customer_rows(spark: SparkSession, tables: str) -> DataFrame:
     return customer_records(read_table(spark, tables, FILES)).select("file_id", "line_no", *CUSTOMER_COLUMNS)
 
 
-def flag_required(df: DataFrame, columns, flag: str = "isPkeyDataExist") -> DataFrame:
-    """Add a never-null flag: true when every listed column is non-null (blank counts as present)."""
-    present = F.lit(True)
-    for c in columns:
-        present = present & F.col(c).isNotNull()
-    return df.withColumn(flag, present)
-
-
 def customer_key_check(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer record, flagged when it lacks an id or a name; none dropped."""
     recs = customer_records(read_table(spark, tables, FILES))

@@ -111,7 +111,10 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str) -> DataF
     pending = staged_docs.where(~F.col("batch").isin(sorted(done))) if done else staged_docs
     e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch"))
     staging = f"{store.rstrip('/')}/_staging-{len(done):06d}"
-    e.drop("imgs").write.mode("overwrite").partitionBy("batch").parquet(staging)
+    # Range partitioning on (day, doc_id) keeps each task on a few contiguous days (few
+    # files per day folder) while a very large day is still split over several tasks.
+    (e.drop("imgs").repartitionByRange("batch", "doc_id")
+     .write.mode("overwrite").partitionBy("batch").parquet(staging))
     # Partition values come back typed (a day string reads as a date); keep them as text.
     staged = spark.read.parquet(staging).withColumn("batch", F.col("batch").cast("string"))
     write_batch_ratings(staged, store)
