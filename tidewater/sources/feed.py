@@ -108,7 +108,10 @@ def feed_entries(feed: DataFrame, fields: Sequence[str] | None = None,
                 .where(F.col("_entry").isNotNull()))
     entries = exploded.select(*document_columns, "pos", *[F.col("_entry")[f.name].alias(f.name) for f in element.fields])
     if distinct_documents:
-        entries = entries.dropDuplicates(["doc_id", "pos"])
+        # Copies of a document are identical rows, so a plain DISTINCT equals keeping one
+        # row per (doc_id, pos); it plans a hash aggregation with map-side partial
+        # de-duplication instead of a sort-based ``first()`` per column.
+        entries = entries.distinct()
     return entries
 
 
@@ -123,7 +126,7 @@ def entry_key_maps(feed: DataFrame, distinct_documents: bool = True,
                 .where(F.col("fields").isNotNull()))
     if distinct_documents:
         exploded = exploded.select(*document_columns, "pos", F.map_entries("fields").alias("_kv"))
-        exploded = exploded.dropDuplicates(["doc_id", "pos"]).select(
+        exploded = exploded.distinct().select(
             *document_columns, "pos", F.map_from_entries("_kv").alias("fields"))
     return exploded
 
