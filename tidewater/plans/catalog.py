@@ -220,7 +220,8 @@ def category_split_job(feed: DataFrame, output: str) -> None:
     the categories present in this run; null categories keep their own folder."""
     e = feed_entries(feed, ALL_FIELDS)
     write_csv(ratings(e), f"{output.rstrip('/')}/ratings")
-    write_by_category(e.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories")
+    write_by_category(e.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories",
+                      spread=("id", "ProcessedTimestamp"))
 
 
 def flat_schema() -> T.StructType:
@@ -252,8 +253,8 @@ def category_partition_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     categories in the run are replaced, all others stay."""
     out = f"{scratch_path(spark, 'category-store')}/categories"
     stored, incoming = split_sides(entries(spark, tables, FLAT_FIELDS))
-    write_by_category(stored.select(*FLAT_FIELDS), out)
-    write_by_category(incoming.select(*FLAT_FIELDS), out)
+    write_by_category(stored.select(*FLAT_FIELDS), out, spread=("id", "ProcessedTimestamp"))
+    write_by_category(incoming.select(*FLAT_FIELDS), out, spread=("id", "ProcessedTimestamp"))
     return read_categories(spark, out)
 
 

@@ -49,11 +49,18 @@ def write_json_compressed(df: DataFrame, path: str, mode: str, codec: str = "sna
     write_json(df, path, mode=mode, compression=codec)
 
 
-def write_by_category(df: DataFrame, root: str, by: str = "category", fmt: str = "json") -> None:
+def write_by_category(df: DataFrame, root: str, by: str = "category", fmt: str = "json",
+                      spread: Sequence[str] = ()) -> None:
     """One folder per distinct value of ``by``; a run replaces only the values it holds
     and leaves the others (dynamic partition overwrite).  Null values get Spark's
-    default partition folder, so they are kept rather than lost."""
-    (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    default partition folder, so they are kept rather than lost.
+
+    With ``spread`` columns the rows are range-partitioned on ``by`` plus those columns
+    first: each task then writes few folders, and a value holding a large share of
+    the rows is split over several tasks instead of one.
+    """
+    parts = df.repartitionByRange(by, *spread) if spread else df
+    (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).format(fmt).save(root))
 
 
