@@ -132,23 +132,43 @@ def read_category_tables(spark: SparkSession, root: str, categories: Sequence[st
     return out.select(*CLEANSED_COLUMNS)
 
 
-def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame, output: str) -> list[str]:
+def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame, output: str,
+                          parallel_writes: int = 4) -> list[str]:
     """Cleansing job: write the ratings of all valid entries as CSV, then create or upsert
-    one table per declared category.  Returns the declared categories."""
-    e = feed_entries(feed, ALL_FIELDS)
-    write_csv(ratings(e.where(F.col("isCategoryValid"))), f"{output.rstrip('/')}/ratings")
-    cleansed = cleanse(e.drop("imgs", "reviews"), declared_attribute_map(meta)).persist()
-    layout = table_columns(feed, meta).collect()   # one row per (category, column): metadata-sized
-    categories = [r["category"] for r in declared_categories(meta).collect()]
+    one table per declared category.  Returns the declared categories.
+
+    The feed is parsed once (persisted, spilling to disk when large) for both the
+    ratings and the category tables.  Independent Spark jobs - the ratings write, the
+    column-layout scan and the per-category upserts - are submitted concurrently
+    from a small thread pool so they share the cluster instead of running in turn.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from pyspark import StorageLevel
+    e = feed_entries(feed, ALL_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    cleansed = None
     try:
-        for cat in categories:
-            cols = [r["column_name"] for r in sorted((r for r in layout if r["category"] == cat),
-                                                     key=lambda r: r["ordinal"])]
-            rows = cleansed.where(F.col("category") == cat).select(*cols) if cols else \
-                cleansed.where(F.lit(False)).select("category", "id")
-            create_or_upsert(rows, category_folder(output, cat), PRODUCT_KEY, VERSION)
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            ratings_done = pool.submit(write_csv, ratings(e.where(F.col("isCategoryValid"))),
+                                       f"{output.rstrip('/')}/ratings")
+            # One row per (category, column) and one per category: metadata-sized results.
+            layout_rows = pool.submit(lambda: table_columns(feed, meta).collect())
+            categories = [r["category"] for r in declared_categories(meta).collect()]
+            cleansed = cleanse(e.drop("imgs", "reviews"), declared_attribute_map(meta)).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            layout = layout_rows.result()
+
+            def load(cat: str) -> None:
+                cols = [r["column_name"] for r in sorted((r for r in layout if r["category"] == cat),
+                                                         key=lambda r: r["ordinal"])]
+                rows = cleansed.where(F.col("category") == cat).select(*(cols or ["category", "id"]))
+                create_or_upsert(rows, category_folder(output, cat), PRODUCT_KEY, VERSION)
+
+            for done in [pool.submit(load, cat) for cat in categories] + [ratings_done]:
+                done.result()
     finally:
-        cleansed.unpersist()
+        e.unpersist()
+        if cleansed is not None:
+            cleansed.unpersist()
     return categories
 
 
