@@ -93,3 +93,12 @@ def test_number_rows_matches_python_sort(spark):
     want = sorted(((r["a"], r["b"]) for r in df.collect()), key=lambda p: (p[0], -p[1]))
     assert [r["seq"] for r in got] == list(range(1, 3001))
     assert [(r["a"], r["b"]) for r in got] == want
+
+
+def test_join_latest_equals_latest_with_ties(spark):
+    df = spark.createDataFrame([("a", "2", 1, "p"), ("a", "2", 2, "q"), ("a", "1", 3, "r"),
+                                ("b", None, 1, "s"), ("c", "3", 1, "u")], SCHEMA)
+    latest = cdc.max_version_per_key(df, ["k"], "v")
+    joined = cdc.join_latest(df, latest, ["k"], "v")
+    assert joined.columns == df.columns
+    assert rows(joined, "k", "x") == rows(cdc.latest_with_ties(df, ["k"], "v"), "k", "x")

@@ -57,6 +57,15 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def join_latest(df: DataFrame, latest: DataFrame, keys: Sequence[str], version: str,
+                latest_version: str = "latest_timestamp") -> DataFrame:
+    """Rows of ``df`` whose version equals their key's maximum in ``latest`` (the result of
+    ``max_version_per_key``); ties all kept.  A left-semi join: ``latest`` has one row
+    per key, so no row of ``df`` is repeated and no right-hand column is added."""
+    cond = reduce(lambda a, b: a & b, [df[k] == latest[k] for k in keys]) & (df[version] == latest[latest_version])
+    return df.join(latest, cond, "left_semi")
+
+
 def flag_latest(df: DataFrame, keys: Sequence[str], version: str, flag: str = "latest") -> DataFrame:
     """Add ``flag``: true when the row's version equals its key's greatest version, false
     when smaller, null when the row's version is null.  Null key parts form one group.

@@ -30,6 +30,15 @@ def malformed_records(files: DataFrame) -> DataFrame:
             .where(F.col("fields") != len(STOCK_COLUMNS)))
 
 
+def csv_to_table(spark: SparkSession, paths, table_path: str, names=STOCK_COLUMNS) -> DataFrame:
+    """Append headerless, quoted CSV files found (recursively) under ``paths`` to the
+    table at ``table_path`` as snappy Parquet, creating it when missing; every value
+    stays text.  Returns the table."""
+    from ..sources.files import scan_csv_headerless
+    append_table(scan_csv_headerless(spark, paths, names=list(names)), table_path)
+    return spark.read.parquet(table_path)
+
+
 def stock_csv_to_table(spark: SparkSession, tables: str, table_path: str | None = None) -> DataFrame:
     """Append every landed stock file's records to the stock table (created when missing)
     and quarantine malformed records beside it; returns the table."""
