@@ -43,12 +43,25 @@ def customer_key_check(spark: SparkSession, tables: str) -> DataFrame:
     return flag_required(recs, ("customer_id", "customer_name")).select(*CUSTOMER_COLUMNS, "isPkeyDataExist")
 
 
-def customer_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Records missing an id or a name, with the reason, for quarantine."""
-    recs = customer_records(read_table(spark, tables, FILES))
+def quarantine_customers(files: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Split landed customer records: complete ones to ``accepted_path``, records missing
+    an id or a name (with the reason and every column) to ``quarantine_path``, both as
+    Parquet.  Returns the quarantine read back."""
+    recs = customer_records(files)
+    complete = F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull()
+    recs.where(complete).write.mode("overwrite").parquet(accepted_path)
     reason = F.when(F.col("customer_id").isNull(), F.lit("missing_id")).otherwise(F.lit("missing_name"))
-    bad = recs.where(F.col("customer_id").isNull() | F.col("customer_name").isNull())
-    return bad.select("file_id", "line_no", "customer_id", "customer_name", reason.alias("reason"))
+    recs.where(~complete).withColumn("reason", reason).write.mode("overwrite").parquet(quarantine_path)
+    return files.sparkSession.read.parquet(quarantine_path)
+
+
+def customer_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Records missing a key or a name, written to a quarantine apart from the accepted
+    records; returns the quarantine."""
+    from ..session import scratch_path
+    root = scratch_path(spark, "customer-quarantine")
+    out = quarantine_customers(read_table(spark, tables, FILES), f"{root}/accepted", f"{root}/rejected")
+    return out.select("file_id", "line_no", "customer_id", "customer_name", "reason")
 
 
 def customer_duplicate_ids_in_file(spark: SparkSession, tables: str) -> DataFrame:

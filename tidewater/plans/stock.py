@@ -50,8 +50,11 @@ def stock_csv_to_table(spark: SparkSession, tables: str, table_path: str | None
 
 
 def stock_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed stock records that do not have exactly five fields."""
-    return malformed_records(read_table(spark, tables, FILES))
+    """Landed stock records that do not have exactly five fields, written to a quarantine
+    beside the stock table; returns the quarantine."""
+    target = scratch_path(spark, "stock-checked")
+    append_table(malformed_records(read_table(spark, tables, FILES)), f"{target}_quarantine")
+    return spark.read.parquet(f"{target}_quarantine")
 
 
 def append_stock_batch(files: DataFrame, batch_id: int, table_path: str) -> None:

@@ -103,14 +103,20 @@ def feed_entries(feed: DataFrame, fields: Sequence[str] | None = None,
     pass ``distinct_documents=False`` and skip that shuffle.
     """
     element = product_struct(fields)
-    docs = feed.select(*document_columns, parse_products(F.col("body"), element).alias("_products"))
+    nested = any(isinstance(f.dataType, T.ArrayType) for f in element.fields)
+    source = feed.select(*document_columns, "body")
+    if distinct_documents and nested:
+        # With the array fields requested, each entry is about as large as its document,
+        # so copies are removed before parsing by hashing the body text once.
+        source = source.distinct()
+    docs = source.select(*document_columns, parse_products(F.col("body"), element).alias("_products"))
     exploded = (docs.select(*document_columns, F.posexplode("_products").alias("pos", "_entry"))
                 .where(F.col("_entry").isNotNull()))
     entries = exploded.select(*document_columns, "pos", *[F.col("_entry")[f.name].alias(f.name) for f in element.fields])
-    if distinct_documents:
-        # Copies of a document are identical rows, so a plain DISTINCT equals keeping one
-        # row per (doc_id, pos); it plans a hash aggregation with map-side partial
-        # de-duplication instead of a sort-based ``first()`` per column.
+    if distinct_documents and not nested:
+        # Copies of a document are identical rows, so a plain DISTINCT over the few parsed
+        # columns equals keeping one row per (doc_id, pos); it plans a hash aggregation
+        # with map-side partial de-duplication instead of a sort-based ``first()``.
         entries = entries.distinct()
     return entries
 
