@@ -234,14 +234,29 @@ def metadata_attribute_check(spark: SparkSession, tables: str) -> DataFrame:
                       F.when(~F.col("present"), F.col("_variant")).alias("case_variant"))
 
 
+def run_concurrently(*jobs):
+    """Run independent Spark actions from a small thread pool so they share the cluster;
+    returns their results in order and re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def category_split_job(feed: DataFrame, output: str) -> None:
     """Category split: the ratings of every entry as CSV, and every entry (no validity
     filter, no de-duplication) as JSON lines per exact category value, replacing only
-    the categories present in this run; null categories keep their own folder."""
-    e = feed_entries(feed, ALL_FIELDS)
-    write_csv(ratings(e), f"{output.rstrip('/')}/ratings")
-    write_by_category(e.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories",
-                      spread=("id", "ProcessedTimestamp"))
+    the categories present in this run; null categories keep their own folder.  The
+    feed is parsed once for both outputs."""
+    from pyspark import StorageLevel
+    e = feed_entries(feed, ALL_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_concurrently(
+            lambda: write_csv(ratings(e), f"{output.rstrip('/')}/ratings"),
+            lambda: write_by_category(e.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories",
+                                      spread=("id", "ProcessedTimestamp")))
+    finally:
+        e.unpersist()
 
 
 def flat_schema() -> T.StructType:
@@ -282,18 +297,25 @@ def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str,
     """Merge a batch of entries into the category store: append its ratings as CSV, then
     rewrite the store as JSON partitioned by category with, per (category, id), the
     whole row of the newer side (incoming on ties).  A missing store is empty; the
-    rewrite goes to a new version, so a failure leaves the old store readable."""
-    append_csv(ratings(incoming_entries), f"{store.rstrip('/')}/ratings")
+    rewrite goes to a new version, so a failure leaves the old store readable.  The
+    batch is parsed once and both writes run concurrently."""
+    from pyspark import StorageLevel
     table = VersionedTable(spark, f"{store.rstrip('/')}/products", fmt="json")
     if batch is not None and table.applied(batch):
         return
-    fresh = incoming_entries.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")
-    if table.exists():
-        existing = table.read(schema=_store_schema())
-        merged = cdc.merge_outer_latest(existing, fresh, PRODUCT_KEY, VERSION, ("landed_at", "doc_id", "pos"))
-    else:
-        merged = current(fresh)
-    table.commit(merged, batch=batch, partition_by=("category",))
+    batch_rows = incoming_entries.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh = batch_rows.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")
+        if table.exists():
+            existing = table.read(schema=_store_schema())
+            merged = cdc.merge_outer_latest(existing, fresh, PRODUCT_KEY, VERSION, ("landed_at", "doc_id", "pos"))
+        else:
+            merged = current(fresh)
+        run_concurrently(
+            lambda: append_csv(ratings(batch_rows), f"{store.rstrip('/')}/ratings"),
+            lambda: table.commit(merged, batch=batch, partition_by=("category",)))
+    finally:
+        batch_rows.unpersist()
 
 
 def _store_schema() -> T.StructType:
