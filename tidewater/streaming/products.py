@@ -106,22 +106,23 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str) -> DataF
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{store.rstrip('/')}/products")
     done = set(table.info()["batches"])
-    attributes = declared_attribute_map(meta)
     staged_docs = feed.withColumn("batch", F.date_format("landed_at", "yyyy-MM-dd"))
-    pending = staged_docs.where(~F.col("batch").isin(sorted(done))) if done else staged_docs
-    e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch"))
-    staging = f"{store.rstrip('/')}/_staging-{len(done):06d}"
-    # Range partitioning on (day, doc_id) keeps each task on a few contiguous days (few
-    # files per day folder) while a very large day is still split over several tasks.
-    (e.drop("imgs").repartitionByRange("batch", "doc_id")
-     .write.mode("overwrite").partitionBy("batch").parquet(staging))
-    # Partition values come back typed (a day string reads as a date); keep them as text.
-    staged = spark.read.parquet(staging).withColumn("batch", F.col("batch").cast("string"))
-    write_batch_ratings(staged, store)
-    days = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
-    for day in days:
-        slice_ = staged.where(F.col("batch") == day).drop("batch", "reviews")
-        merge_batch(slice_, attributes, table, day)
+    days = sorted(r["batch"] for r in staged_docs.select("batch").distinct().collect())
+    pending_days = [d for d in days if d not in done]
+    if pending_days:
+        attributes = declared_attribute_map(meta)
+        pending = staged_docs.where(F.col("batch").isin(pending_days))
+        e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch")).drop("imgs")
+        staging = f"{store.rstrip('/')}/_staging-{len(done):06d}-{pending_days[0]}"
+        # Range partitioning on (day, doc_id) keeps each task on a few contiguous days (few
+        # files per day folder) while a very large day is still split over several tasks.
+        e.repartitionByRange("batch", "doc_id").write.mode("overwrite").partitionBy("batch").parquet(staging)
+        # Read back with the known schema: day values stay text, and a run whose pending
+        # days hold no entries reads an empty table instead of failing to infer one.
+        staged = spark.read.schema(e.schema).parquet(staging)
+        write_batch_ratings(staged, store)
+        for day in pending_days:
+            merge_batch(staged.where(F.col("batch") == day).drop("batch", "reviews"), attributes, table, day)
     return read_store(spark, store)
 
 
