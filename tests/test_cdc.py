@@ -102,3 +102,10 @@ def test_join_latest_equals_latest_with_ties(spark):
     joined = cdc.join_latest(df, latest, ["k"], "v")
     assert joined.columns == df.columns
     assert rows(joined, "k", "x") == rows(cdc.latest_with_ties(df, ["k"], "v"), "k", "x")
+
+
+def test_sort_by_recency(spark):
+    df = spark.createDataFrame([("m2", "1", 1, "a"), ("m10", "2", 1, "b"), ("m10", None, 1, "c"),
+                                (None, "1", 1, "d"), ("m10", "3", 1, "e")], SCHEMA)
+    got = [r["x"] for r in cdc.sort_by_recency(df, ["k"], "v", ["t"]).collect()]
+    assert got == ["d", "e", "b", "c", "a"]

@@ -81,6 +81,14 @@ def flag_latest(df: DataFrame, keys: Sequence[str], version: str, flag: str = "l
         "_max_version", *[f"_k_{k}" for k in keys])
 
 
+def sort_by_recency(df: DataFrame, keys: Sequence[str], version: str,
+                    tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Sort by key ascending (nulls first, text in code-point order) and newest version
+    first (nulls last), then each tie-break column descending.  A range-partitioned
+    global sort; use ``ordering.number_rows`` to also number the rows."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *newest_first(version, tiebreak))
+
+
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns missing on one side are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
