@@ -199,6 +199,23 @@ def customer_incremental(spark: SparkSession, landing: str, table_path: str, che
     return table.read()
 
 
+def customer_csv_folder_incremental(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                                    archive_dir: str | None = None, now: datetime = LOAD_TIME,
+                                    file_glob: str | None = "*.csv",
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load customer CSV files landing in folder ``landing`` into the versioned customer
+    table, each file once and in landing order (modification time), archiving consumed
+    files to ``archive_dir`` after their batch commits; returns the current table."""
+    from ..sinks.versioned import VersionedTable
+    from ..sources.landed_files import stream_landed_files
+    table = VersionedTable(spark, table_path)
+    files = stream_landed_files(spark, landing, file_glob, max_files_per_trigger, archive_dir)
+    query = (files.writeStream.foreachBatch(lambda df, bid: load_customer_batch(df, table, bid, now))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table.read()
+
+
 def customer_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     """Current customer table after loading all landed customer files, with effective dates."""
     from ..session import scratch_path
