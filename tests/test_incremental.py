@@ -98,3 +98,14 @@ def test_first_seen_restart(spark, data_dir, scratch):
     args = (spark, d, f"{scratch}/t", f"{scratch}/ckpt")
     first = rows(streaming.first_seen_stream(*args, file_glob="product_feed.parquet"))
     assert rows(streaming.first_seen_stream(*args, file_glob="product_feed.parquet")) == first
+
+
+def test_compaction_keeps_the_same_rows(spark, scratch):
+    feed, meta = frames(spark)
+    expected = rows(streaming.incremental_cleansing(feed, meta, f"{scratch}/plain"))
+    compacted = streaming.incremental_cleansing(feed, meta, f"{scratch}/compacted", max_parts=1)
+    assert rows(compacted) == expected
+    table = VersionedTable(spark, f"{scratch}/compacted/products")
+    assert len(table.info()["parts"]) == 1
+    assert sorted(table.info()["batches"]) == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert len(VersionedTable(spark, f"{scratch}/plain/products").info()["parts"]) == 3

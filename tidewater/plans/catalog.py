@@ -58,25 +58,19 @@ def declared_attribute_map(meta: DataFrame) -> dict[str, list[str]]:
     return {r["category"]: sorted(r["attributes"]) for r in attribute_lists(meta).collect()}
 
 
-def cleanse(entries_df: DataFrame, attributes: dict[str, list[str]],
-            attribute_columns: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
-    """Current valid entry per (category, id) of each declared category.
-
-    Keeps entries with ``isCategoryValid`` true (false and null dropped) whose category
-    is declared exactly; the newest entry per key wins (version, then later landed);
-    ``popular`` null becomes false; an attribute keeps its value only where the
-    entry's category declares it.  Validity is applied before de-duplication, so an
-    invalid newest version leaves the older valid one current.  ``attributes`` maps
-    each declared category to its attribute names (see ``declared_attribute_map``);
-    it is applied as a literal map, so no join is needed.
-    """
+def cleanse_rows(entries_df: DataFrame, attributes: dict[str, list[str]],
+                 attribute_columns: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
+    """The row-wise part of cleansing: entries with ``isCategoryValid`` true (false and
+    null dropped) whose category is declared exactly, ``popular`` null made false, and
+    each attribute kept only where the entry's category declares it.  ``attributes``
+    maps each declared category to its attribute names (see ``declared_attribute_map``)
+    and is applied as a literal map, so no join is needed."""
     pairs = []
     for cat, names in attributes.items():
         pairs += [F.lit(cat), F.array(*[F.lit(n) for n in names]).cast("array<string>")]
     declared = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,array<string>>")
     tagged = entries_df.where(F.col("isCategoryValid")).withColumn(
         "_attributes", F.try_element_at(declared, F.col("category")))
-    newest_rows = cdc.latest_per_key(tagged.where(F.col("_attributes").isNotNull()), PRODUCT_KEY, newest())
     out = []
     for c in entries_df.columns:
         if c == "popular":
@@ -85,7 +79,16 @@ def cleanse(entries_df: DataFrame, attributes: dict[str, list[str]],
             out.append(F.when(F.array_contains("_attributes", c), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return newest_rows.select(*out)
+    return tagged.where(F.col("_attributes").isNotNull()).select(*out)
+
+
+def cleanse(entries_df: DataFrame, attributes: dict[str, list[str]],
+            attribute_columns: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
+    """Current valid entry per (category, id) of each declared category: ``cleanse_rows``
+    then the newest entry per key (version, then later landed).  Validity is applied
+    before de-duplication, so an invalid newest version leaves the older valid one
+    current."""
+    return cdc.latest_per_key(cleanse_rows(entries_df, attributes, attribute_columns), PRODUCT_KEY, newest())
 
 
 def feed_keys(feed: DataFrame) -> DataFrame:

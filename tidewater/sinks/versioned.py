@@ -2,18 +2,25 @@
 
 An upsert reads a table and rewrites it.  Overwriting a plain folder that the plan
 is reading destroys it, so every rewrite goes to a new version folder
-(``_v0000000001``, ...) and only becomes current when a small commit marker
+(``_v0000000001-<random>``, ...) and only becomes current when a small commit marker
 (``_commits/0000000001.json``) is created after all data files are written.  A
 failed write leaves the previous version current.  Each commit records the ids of
 the batches applied so far, so a replayed batch is recognised and skipped.
-Old versions are never deleted here; retention is left to the table's owner.
-On clusters with a transactional table format the same jobs can target it instead.
+
+A version is made of one or more parts (version folders).  ``commit`` replaces the
+table with one new part; ``append`` adds a part holding only a batch's rows, for
+tables whose readers merge parts (newest row per key), so a batch costs what the
+batch holds rather than a rewrite of the whole table; ``commit`` of the merged rows
+later compacts the parts back into one.  Old versions are never deleted here;
+retention is left to the table's owner.  On clusters with a transactional table
+format the same jobs can target it instead.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +36,7 @@ class VersionedTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.path).getFileSystem(conf)
+        self._known: dict | None = None
 
     def _versions(self) -> list[int]:
         commits = self._Path(f"{self.path}/_commits")
@@ -41,13 +49,12 @@ class VersionedTable:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def _written(self) -> list[int]:
-        """Version folders present, committed or not (a failed write may leave one)."""
-        root = self._Path(self.path)
-        if not self._fs.exists(root):
-            return []
-        names = [st.getPath().getName() for st in self._fs.listStatus(root)]
-        return [int(n[2:]) for n in names if re.fullmatch(r"_v\d{10}", n)]
+    def children(self, folder: str) -> set[str]:
+        """Names of the entries directly inside ``folder`` (relative to the table path)."""
+        path = self._Path(f"{self.path}/{folder}")
+        if not self._fs.exists(path):
+            return set()
+        return {st.getPath().getName() for st in self._fs.listStatus(path)}
 
     def version(self) -> int | None:
         v = self._versions()
@@ -56,13 +63,16 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version() is not None
 
-    def data_path(self, version: int) -> str:
-        return f"{self.path}/_v{version:010d}"
-
     def info(self) -> dict:
+        """The current commit record: version, applied batch ids and parts."""
+        known = self._known
+        if known is not None and not self._fs.exists(
+                self._Path(f"{self.path}/_commits/{known['version'] + 1:010d}.json")):
+            # Nothing was committed after the last record this object read or wrote.
+            return json.loads(json.dumps(known))
         v = self.version()
         if v is None:
-            return {"version": None, "batches": []}
+            return {"version": None, "batches": [], "parts": []}
         stream = self._fs.open(self._Path(f"{self.path}/_commits/{v:010d}.json"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -70,33 +80,71 @@ class VersionedTable:
             text = reader.readLine()
         finally:
             stream.close()
-        return json.loads(text)
+        info = json.loads(text)
+        self._known = info
+        return json.loads(json.dumps(info))
+
+    def parts(self) -> list[str]:
+        """Folder paths of the parts that make up the current version."""
+        return [f"{self.path}/{p}" for p in self.info()["parts"]]
 
     def read(self, schema=None) -> DataFrame:
-        v = self.version()
-        if v is None:
+        """All rows of the current version (every part; parts are not merged here)."""
+        paths = self.parts()
+        if not paths:
             raise FileNotFoundError(f"table {self.path} has no committed version")
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.data_path(v))
+        # Each part is its own partitioned folder, so parts are read one by one and unioned.
+        frames = [reader.load(p) for p in paths]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def add_part(self, folder: str | None, batch=None) -> int:
+        """Commit a batch whose rows were already written to ``folder`` (relative to the
+        table path, inside it) as a new part; ``None`` records the batch with no rows."""
+        info = self.info()
+        # No data folder is written here, so the next marker number is enough; a marker
+        # that already exists makes the create fail instead of overwriting it.
+        version = (info["version"] or 0) + 1
+        parts = list(info["parts"]) + ([folder] if folder else [])
+        self._mark(version, list(info["batches"]) + ([batch] if batch is not None else []), parts)
+        return version
 
-    def commit(self, df: DataFrame, batch=None, partition_by=()) -> int:
-        """Write ``df`` as the next version and make it current; returns the version."""
+    def _mark(self, version: int, batches: list, parts: list) -> None:
+        marker = self._fs.create(self._Path(f"{self.path}/_commits/{version:010d}.json"), False)
+        try:
+            record = {"version": version, "batches": batches, "parts": parts}
+            marker.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            marker.close()
+        self._known = record
+
+    def append(self, df: DataFrame, batch=None, partition_by=()) -> int:
+        """Add ``df`` as a new part of the next version (earlier parts stay); returns the version."""
+        return self.commit(df, batch=batch, partition_by=partition_by, keep_parts=True)
+
+    def commit(self, df: DataFrame, batch=None, partition_by=(), keep_parts: bool = False) -> int:
+        """Write ``df`` as the next version and make it current; returns the version.
+
+        Data goes to a uniquely named folder first; only then is the commit marker
+        created.  A write that fails leaves an unreferenced folder and the previous
+        version current, and commit numbers never skip."""
         info = self.info()
-        version = max([info["version"] or 0, *self._written()]) + 1
+        version = (info["version"] or 0) + 1
+        folder = f"_v{version:010d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if self.fmt == "parquet":
             writer = writer.option("compression", "snappy")
-        writer.save(self.data_path(version))
+        writer.save(f"{self.path}/{folder}")
         batches = list(info["batches"]) + ([batch] if batch is not None else [])
-        marker = self._fs.create(self._Path(f"{self.path}/_commits/{version:010d}.json"), False)
-        try:
-            marker.write(bytearray(json.dumps({"version": version, "batches": batches}).encode("utf-8")))
-        finally:
-            marker.close()
+        parts = (list(info["parts"]) if keep_parts else []) + [folder]
+        self._mark(version, batches, parts)
         return version
 
     def applied(self, batch) -> bool:

@@ -1,11 +1,16 @@
 """Continuous and day-by-day loads of landed product documents.
 
 The current-state store keeps, per (category, id), the newest valid entry together
-with its landing coordinates (landed_at, doc_id, pos).  Merging a batch is "newest
-wins by (version, landed_at, doc_id, pos)", which is commutative and idempotent:
-the final store equals cleansing the whole feed at once, whatever the batch
-boundaries, restarts or replays.  The store is partitioned by category, one
-folder per category, and every rewrite is a new committed version.
+with its landing coordinates (landed_at, doc_id, pos).  Merging is "newest wins by
+(version, landed_at, doc_id, pos)", which is commutative and idempotent: the final
+store equals cleansing the whole feed at once, whatever the batch boundaries,
+restarts or replays.
+
+Because the merge is order-free the store is merge-on-read: each batch commits only
+its own cleansed rows as a new part (cost proportional to the batch, not to the
+store), readers take the newest row per key over the committed parts, and once
+``MAX_PARTS`` parts accumulate the next batch compacts them into one.  Every part is
+partitioned by category, one folder per category.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from ..plans.products import FEED, META, PRODUCT_KEY, newest
 from .landing import ingest_available
 
 STORE_COLUMNS = (*FLAT_FIELDS, "landed_at", "doc_id", "pos")
+# Parts a store may hold before a batch compacts them into one.
+MAX_PARTS = 16
 
 
 def merge_cleansed(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -44,13 +51,22 @@ def write_batch_ratings(e: DataFrame, store: str, batch=None) -> None:
      .options(**CSV_WRITE_OPTIONS).csv(f"{store.rstrip('/')}/ratings"))
 
 
-def merge_batch(entries_df: DataFrame, attributes: dict, table: VersionedTable, batch_id) -> None:
-    """Cleanse one batch's entries and merge them into the store; skip a committed batch."""
+def merge_batch(entries_df: DataFrame, attributes: dict, table: VersionedTable, batch_id,
+                max_parts: int = MAX_PARTS) -> None:
+    """Cleanse one batch's entries and add them to the store as a new part, or compact
+    all parts with the batch into one when the store already holds ``max_parts``;
+    skip a committed batch."""
     if table.applied(batch_id):
         return
     cleansed = cleanse(entries_df, attributes).select(*STORE_COLUMNS)
-    existing = table.read(schema=store_schema()) if table.exists() else None
-    table.commit(merge_cleansed(existing, cleansed), batch=batch_id, partition_by=("category",))
+    parts = table.info()["parts"]
+    if not parts:
+        table.commit(cleansed, batch=batch_id, partition_by=("category",))
+    elif len(parts) < max_parts:
+        table.append(cleansed, batch=batch_id, partition_by=("category",))
+    else:
+        merged = merge_cleansed(table.read(schema=store_schema()), cleansed)
+        table.commit(merged, batch=batch_id, partition_by=("category",))
 
 
 def store_schema() -> T.StructType:
@@ -71,7 +87,15 @@ def load_feed_batch(docs: DataFrame, attributes: dict, store: str, batch_id) ->
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return VersionedTable(spark, f"{store.rstrip('/')}/products").read().select(*CLEANSED_COLUMNS)
+    """The store's current rows: newest row per (category, id) over its committed parts."""
+    table = VersionedTable(spark, f"{store.rstrip('/')}/products")
+    parts = table.info()["parts"]
+    if not parts:
+        return spark.createDataFrame([], store_schema()).select(*CLEANSED_COLUMNS)
+    rows = table.read(schema=store_schema())
+    if len(parts) > 1:
+        rows = merge_cleansed(None, rows)
+    return rows.select(*CLEANSED_COLUMNS)
 
 
 def feed_stream_ingest(spark: SparkSession, landing: str, meta: DataFrame, store: str, checkpoint: str,
@@ -94,15 +118,20 @@ def product_feed_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
                               scratch_path(spark, "feed-stream-checkpoint"), file_glob=f"{FEED}.parquet")
 
 
-def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str) -> DataFrame:
+def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_parts: int = MAX_PARTS) -> DataFrame:
     """Load the feed one UTC landing day at a time, in day order, into the store.
 
-    Pending documents are parsed once into a staging table partitioned by landing day,
-    and their ratings are written per day in the same pass; then each day's slice is
-    read by partition pruning, cleansed and merged as its own committed batch.  The
-    list of days is calendar-sized; committed days are skipped, so a restart resumes
-    at the first unloaded day and rerunning a loaded day is a no-op.
+    The pending days are prepared in one pass: documents are parsed once, each day's
+    ratings are written to its own folder, and each day's cleansed rows (valid,
+    declared, filled) are staged inside the table folder, partitioned by day and
+    category.  Then every day, in order, is committed as its own batch whose part is
+    that day's staged folder; once ``max_parts`` parts accumulate they are compacted
+    into one (newest per key).  The list of days is calendar-sized; committed days are
+    skipped, so a restart resumes at the first unloaded day, rerunning a loaded day is
+    a no-op, and a failure leaves the last committed day readable.
     """
+    from pyspark import StorageLevel
+    from ..plans.catalog import cleanse_rows, run_concurrently
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{store.rstrip('/')}/products")
     done = set(table.info()["batches"])
@@ -112,17 +141,28 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str) -> DataF
     if pending_days:
         attributes = declared_attribute_map(meta)
         pending = staged_docs.where(F.col("batch").isin(pending_days))
-        e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch")).drop("imgs")
-        staging = f"{store.rstrip('/')}/_staging-{len(done):06d}-{pending_days[0]}"
-        # Range partitioning on (day, doc_id) keeps each task on a few contiguous days (few
-        # files per day folder) while a very large day is still split over several tasks.
-        e.repartitionByRange("batch", "doc_id").write.mode("overwrite").partitionBy("batch").parquet(staging)
-        # Read back with the known schema: day values stay text, and a run whose pending
-        # days hold no entries reads an empty table instead of failing to infer one.
-        staged = spark.read.schema(e.schema).parquet(staging)
-        write_batch_ratings(staged, store)
+        e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        staged_name = f"_staged-{len(done):06d}-{pending_days[0]}"
+        rows = cleanse_rows(e.drop("imgs", "reviews"), attributes).select(*STORE_COLUMNS, "batch")
+        try:
+            # Range partitioning on (day, category, id) keeps each task on a few folders
+            # while a very large day or category is still split over several tasks.
+            run_concurrently(
+                lambda: write_batch_ratings(e, store),
+                lambda: (rows.repartitionByRange("batch", "category", "id").write.mode("overwrite")
+                         .partitionBy("batch", "category").parquet(f"{table.path}/{staged_name}")))
+        finally:
+            e.unpersist()
+        staged_days = table.children(staged_name)
+        parts = len(table.info()["parts"])
         for day in pending_days:
-            merge_batch(staged.where(F.col("batch") == day).drop("batch", "reviews"), attributes, table, day)
+            part = f"{staged_name}/batch={day}" if f"batch={day}" in staged_days else None
+            table.add_part(part, batch=day)
+            parts += 1 if part else 0
+            if parts >= max_parts:
+                table.commit(merge_cleansed(None, table.read(schema=store_schema())), partition_by=("category",))
+                parts = 1
     return read_store(spark, store)
 
 
