@@ -174,7 +174,7 @@ def product_cleansing_incremental(spark: SparkSession, tables: str) -> DataFrame
 
 def first_seen_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                       file_glob: str | None = None, archive_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, max_parts: int = MAX_PARTS) -> DataFrame:
     """Track the first landed entry of every product id as documents stream in.
 
     A streaming aggregation keeps, per id, the minimum (landed_at, doc_id, pos) entry
@@ -193,16 +193,26 @@ def first_seen_stream(spark: SparkSession, landing: str, table_path: str, checkp
               .agg(F.min(F.struct("landed_at", "doc_id", "pos", "category")).alias("first")))
     table = VersionedTable(spark, table_path)
 
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.min("first").alias("first"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The minimum is order-free, so each micro-batch's updated ids are added as a part
+        # and parts are folded together only every ``max_parts`` batches.
         if table.applied(batch_id):
             return
-        rows = batch if not table.exists() else cdc.union_batches(table.read(), batch)
-        table.commit(rows.groupBy("id").agg(F.min("first").alias("first")), batch=batch_id)
+        parts = table.info()["parts"]
+        if not parts:
+            table.commit(batch, batch=batch_id)
+        elif len(parts) < max_parts:
+            table.append(batch, batch=batch_id)
+        else:
+            table.commit(earliest(cdc.union_batches(table.read(), batch)), batch=batch_id)
 
     query = (firsts.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read().select("id", F.col("first.doc_id").alias("first_doc_id"),
+    return earliest(table.read()).select("id", F.col("first.doc_id").alias("first_doc_id"),
                                F.col("first.landed_at").alias("first_landed_at"),
                                F.col("first.category").alias("first_category"))
 
