@@ -56,3 +56,12 @@ def test_folder_stream_loads_once_and_archives(spark, scratch):
     while time.time() < deadline and not any(files for _, _, files in os.walk(f"{scratch}/archive")):
         time.sleep(1)
     assert any(files for _, _, files in os.walk(f"{scratch}/archive"))
+
+
+def test_folder_stream_compaction_keeps_rows(spark, scratch):
+    land(f"{scratch}/landing")
+    plain = customers.customer_csv_folder_incremental(spark, f"{scratch}/landing", f"{scratch}/t1", f"{scratch}/c1",
+                                                      max_files_per_trigger=1)
+    compacted = customers.customer_csv_folder_incremental(spark, f"{scratch}/landing", f"{scratch}/t2",
+                                                          f"{scratch}/c2", max_files_per_trigger=1, max_parts=1)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, plain.collect()))

@@ -9,7 +9,7 @@ the record from the latest load wins, and within a file the later line.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,39 +147,67 @@ def customer_batch_diff(spark: SparkSession, tables: str) -> DataFrame:
 TABLE_COLUMNS = (*CUSTOMER_COLUMNS, "effective_date")
 
 
-def load_customer_batch(files: DataFrame, table, batch_id, now: datetime = LOAD_TIME) -> None:
+# Parts the customer table may hold before a load compacts them into one.
+MAX_PARTS = 16
+TABLE_ORDER = ("effective_date", "line_no")
+
+
+def current_customers(rows: DataFrame) -> DataFrame:
+    """Newest row per customer id (null one group) by effective date, then later line."""
+    return cdc.latest_per_key(rows, ["customer_id"], cdc.newest_first(*TABLE_ORDER[:1], TABLE_ORDER[1:]))
+
+
+def load_customer_batch(files: DataFrame, table, batch_id, now: datetime = LOAD_TIME,
+                        max_parts: int = MAX_PARTS) -> None:
     """Load one micro-batch of landed customer files into the current customer table.
 
     Creates the table on the first load.  Files load in landing order; each file with
     records is stamped with the next effective date after the table's latest one
-    (``now`` for the very first load), so the newest load always wins.  A batch id
-    already recorded in the table is skipped, so a replay does not advance the date.
+    (``now`` for the very first load), so the newest load always wins.  Effective dates
+    only grow, so "newest by (effective date, line)" does not depend on the order rows
+    are merged in: a load adds just its own newest rows as a part, readers merge the
+    parts, and every ``max_parts`` loads the parts are compacted.  The latest effective
+    date travels in the commit record.  A batch id already recorded is skipped, so a
+    replay does not advance the date.
     """
     if table.applied(batch_id):
         return
     recs = customer_records(files)
-    existing = table.read() if table.exists() else None
-    # The latest stored effective date is one scalar, the table's high-water mark.
-    mark = existing.agg(F.max("effective_date")).first()[0] if existing is not None else None
+    info = table.info()
+    mark = info["extra"].get("mark")
     counts = recs.groupBy("file_id", "landed_at").agg(F.count(F.lit(1)).alias("_n"))
     loads = number_rows(counts, [F.col(c).asc() for c in FILE_ORDER], "_load_no")
+    loaded = loads.count()
+    if loaded == 0:
+        return
     if mark is None:
         start = F.lit(now).cast("timestamp")
         stamp = F.when(F.col("_load_no") == 1, start).otherwise(
             F.date_add(F.to_date(start), (F.col("_load_no") - 1).cast("int")).cast("timestamp"))
+        last = now if loaded == 1 else datetime.combine(now.date(), datetime.min.time(), now.tzinfo) \
+            + timedelta(days=loaded - 1)
     else:
-        stamp = F.date_add(F.to_date(F.lit(mark)), F.col("_load_no").cast("int")).cast("timestamp")
+        previous = datetime.fromisoformat(mark)
+        stamp = F.date_add(F.to_date(F.lit(previous)), F.col("_load_no").cast("int")).cast("timestamp")
+        last = datetime.combine(previous.date(), datetime.min.time(), previous.tzinfo) + timedelta(days=loaded)
     dates = loads.select("file_id", stamp.alias("effective_date"))
     stamped = recs.join(dates, "file_id").select(*CUSTOMER_COLUMNS, "effective_date", "line_no")
-    if existing is None:
-        merged = cdc.latest_per_key(stamped, ["customer_id"],
-                                    cdc.newest_first("effective_date", ["line_no"]))
+    newest = current_customers(stamped)
+    extra = {"mark": last.isoformat()}
+    if not info["parts"]:
+        table.commit(newest, batch=batch_id, extra=extra)
+    elif len(info["parts"]) < max_parts:
+        table.append(newest, batch=batch_id, extra=extra)
     else:
-        merged = cdc.upsert_latest(existing.withColumn("line_no", F.lit(0)), stamped, ["customer_id"],
-                                   "effective_date", ["line_no"])
-    if existing is None and recs.isEmpty():
-        return
-    table.commit(merged.select(*TABLE_COLUMNS), batch=batch_id)
+        table.commit(current_customers(cdc.union_batches(table.read(), newest)), batch=batch_id, extra=extra)
+
+
+def read_customers(table) -> DataFrame:
+    """The customer table's current rows (parts merged)."""
+    rows = table.read()
+    if len(table.info()["parts"]) > 1:
+        rows = current_customers(rows)
+    return rows.select(*TABLE_COLUMNS)
 
 
 def customer_incremental(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
@@ -196,13 +224,14 @@ def customer_incremental(spark: SparkSession, landing: str, table_path: str, che
     ingest_available(spark, landing, schema, lambda df, bid: load_customer_batch(df, table, bid, now),
                      checkpoint, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir,
                      options=options)
-    return table.read()
+    return read_customers(table)
 
 
 def customer_csv_folder_incremental(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                                     archive_dir: str | None = None, now: datetime = LOAD_TIME,
                                     file_glob: str | None = "*.csv",
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None,
+                                    max_parts: int = MAX_PARTS) -> DataFrame:
     """Load customer CSV files landing in folder ``landing`` into the versioned customer
     table, each file once and in landing order (modification time), archiving consumed
     files to ``archive_dir`` after their batch commits; returns the current table."""
@@ -210,10 +239,10 @@ def customer_csv_folder_incremental(spark: SparkSession, landing: str, table_pat
     from ..sources.landed_files import stream_landed_files
     table = VersionedTable(spark, table_path)
     files = stream_landed_files(spark, landing, file_glob, max_files_per_trigger, archive_dir)
-    query = (files.writeStream.foreachBatch(lambda df, bid: load_customer_batch(df, table, bid, now))
+    query = (files.writeStream.foreachBatch(lambda df, bid: load_customer_batch(df, table, bid, now, max_parts))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read()
+    return read_customers(table)
 
 
 def customer_incremental_load(spark: SparkSession, tables: str) -> DataFrame:

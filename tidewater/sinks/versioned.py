@@ -11,8 +11,9 @@ A version is made of one or more parts (version folders).  ``commit`` replaces t
 table with one new part; ``append`` adds a part holding only a batch's rows, for
 tables whose readers merge parts (newest row per key), so a batch costs what the
 batch holds rather than a rewrite of the whole table; ``commit`` of the merged rows
-later compacts the parts back into one.  Old versions are never deleted here;
-retention is left to the table's owner.  On clusters with a transactional table
+later compacts the parts back into one.  Small table-level facts (such as a load's
+high-water mark) can ride along in the commit record (``extra``).  Old versions are
+never deleted here; retention is left to the table's owner.  On clusters with a transactional table
 format the same jobs can target it instead.
 """
 
@@ -72,7 +73,7 @@ class VersionedTable:
             return json.loads(json.dumps(known))
         v = self.version()
         if v is None:
-            return {"version": None, "batches": [], "parts": []}
+            return {"version": None, "batches": [], "parts": [], "extra": {}}
         stream = self._fs.open(self._Path(f"{self.path}/_commits/{v:010d}.json"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -81,6 +82,7 @@ class VersionedTable:
         finally:
             stream.close()
         info = json.loads(text)
+        info.setdefault("extra", {})
         self._known = info
         return json.loads(json.dumps(info))
 
@@ -103,7 +105,7 @@ class VersionedTable:
             out = out.unionByName(frame)
         return out
 
-    def add_part(self, folder: str | None, batch=None) -> int:
+    def add_part(self, folder: str | None, batch=None, extra: dict | None = None) -> int:
         """Commit a batch whose rows were already written to ``folder`` (relative to the
         table path, inside it) as a new part; ``None`` records the batch with no rows."""
         info = self.info()
@@ -111,23 +113,25 @@ class VersionedTable:
         # that already exists makes the create fail instead of overwriting it.
         version = (info["version"] or 0) + 1
         parts = list(info["parts"]) + ([folder] if folder else [])
-        self._mark(version, list(info["batches"]) + ([batch] if batch is not None else []), parts)
+        self._mark(version, list(info["batches"]) + ([batch] if batch is not None else []), parts,
+                   {**info["extra"], **(extra or {})})
         return version
 
-    def _mark(self, version: int, batches: list, parts: list) -> None:
+    def _mark(self, version: int, batches: list, parts: list, extra: dict) -> None:
         marker = self._fs.create(self._Path(f"{self.path}/_commits/{version:010d}.json"), False)
         try:
-            record = {"version": version, "batches": batches, "parts": parts}
+            record = {"version": version, "batches": batches, "parts": parts, "extra": extra}
             marker.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             marker.close()
         self._known = record
 
-    def append(self, df: DataFrame, batch=None, partition_by=()) -> int:
+    def append(self, df: DataFrame, batch=None, partition_by=(), extra: dict | None = None) -> int:
         """Add ``df`` as a new part of the next version (earlier parts stay); returns the version."""
-        return self.commit(df, batch=batch, partition_by=partition_by, keep_parts=True)
+        return self.commit(df, batch=batch, partition_by=partition_by, keep_parts=True, extra=extra)
 
-    def commit(self, df: DataFrame, batch=None, partition_by=(), keep_parts: bool = False) -> int:
+    def commit(self, df: DataFrame, batch=None, partition_by=(), keep_parts: bool = False,
+               extra: dict | None = None) -> int:
         """Write ``df`` as the next version and make it current; returns the version.
 
         Data goes to a uniquely named folder first; only then is the commit marker
@@ -144,7 +148,7 @@ class VersionedTable:
         writer.save(f"{self.path}/{folder}")
         batches = list(info["batches"]) + ([batch] if batch is not None else [])
         parts = (list(info["parts"]) if keep_parts else []) + [folder]
-        self._mark(version, batches, parts)
+        self._mark(version, batches, parts, {**info["extra"], **(extra or {})})
         return version
 
     def applied(self, batch) -> bool:
