@@ -109,3 +109,21 @@ def test_compaction_keeps_the_same_rows(spark, scratch):
     assert len(table.info()["parts"]) == 1
     assert sorted(table.info()["batches"]) == ["2024-01-01", "2024-01-02", "2024-01-03"]
     assert len(VersionedTable(spark, f"{scratch}/plain/products").info()["parts"]) == 3
+
+
+def test_calendar_helpers_ignore_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from tidewater.functions.utc import parse_utc, utc_midnight_plus, utc_text
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame([("2024-03-31 23:30:00",)], "t string").select(parse_utc(F.col("t")).alias("ts"))
+            r = df.select(F.unix_seconds("ts").alias("s"), utc_text(F.col("ts"), "yyyy-MM-dd").alias("day"),
+                          F.unix_seconds(utc_midnight_plus(F.col("ts"), 1)).alias("next")).first()
+            results.append(tuple(r))
+        assert len(set(results)) == 1
+        assert results[0] == (1711927800, "2024-03-31", 1711929600)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -161,5 +161,7 @@ def stamp_load_time(df: DataFrame, now=None, column: str = "effective_date") ->
 
 
 def next_load_date(mark: Column) -> Column:
-    """Midnight of the day after ``mark``: the effective date of the load after one stamped ``mark``."""
-    return F.date_add(F.to_date(mark), 1).cast("timestamp")
+    """Midnight (UTC) of the day after ``mark``: the effective date of the load after one
+    stamped ``mark``."""
+    from ..functions.utc import utc_midnight_plus
+    return utc_midnight_plus(mark, 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cdc
 from ..operators.cleanse import flag_required
+from ..functions.utc import utc_midnight_plus
 from ..operators.ordering import number_rows
 from ..session import read_table
 from ..sources.landed_csv import CUSTOMER_COLUMNS, with_header
@@ -107,8 +108,7 @@ def file_effective_dates(files: DataFrame, recs: DataFrame, now: datetime = LOAD
         "records", F.coalesce(F.col("records"), F.lit(0)).cast("bigint"))
     loaded = number_rows(per_file.where(F.col("records") > 0), [F.col(c).asc() for c in FILE_ORDER], "_load_no")
     start = F.lit(now).cast("timestamp")
-    stamp = F.when(F.col("_load_no") == 1, start).otherwise(
-        F.date_add(F.to_date(start), (F.col("_load_no") - 1).cast("int")).cast("timestamp"))
+    stamp = F.when(F.col("_load_no") == 1, start).otherwise(utc_midnight_plus(start, F.col("_load_no") - 1))
     stamped = loaded.select("file_id", stamp.alias("effective_date"))
     return per_file.join(stamped, "file_id", "left").select("file_id", "landed_at", "records", "effective_date")
 
@@ -182,14 +182,14 @@ def load_customer_batch(files: DataFrame, table, batch_id, now: datetime = LOAD_
         return
     if mark is None:
         start = F.lit(now).cast("timestamp")
-        stamp = F.when(F.col("_load_no") == 1, start).otherwise(
-            F.date_add(F.to_date(start), (F.col("_load_no") - 1).cast("int")).cast("timestamp"))
-        last = now if loaded == 1 else datetime.combine(now.date(), datetime.min.time(), now.tzinfo) \
+        stamp = F.when(F.col("_load_no") == 1, start).otherwise(utc_midnight_plus(start, F.col("_load_no") - 1))
+        utc_now = now.astimezone(timezone.utc)
+        last = utc_now if loaded == 1 else datetime.combine(utc_now.date(), datetime.min.time(), timezone.utc) \
             + timedelta(days=loaded - 1)
     else:
-        previous = datetime.fromisoformat(mark)
-        stamp = F.date_add(F.to_date(F.lit(previous)), F.col("_load_no").cast("int")).cast("timestamp")
-        last = datetime.combine(previous.date(), datetime.min.time(), previous.tzinfo) + timedelta(days=loaded)
+        previous = datetime.fromisoformat(mark).astimezone(timezone.utc)
+        stamp = utc_midnight_plus(F.lit(previous).cast("timestamp"), F.col("_load_no"))
+        last = datetime.combine(previous.date(), datetime.min.time(), timezone.utc) + timedelta(days=loaded)
     dates = loads.select("file_id", stamp.alias("effective_date"))
     stamped = recs.join(dates, "file_id").select(*CUSTOMER_COLUMNS, "effective_date", "line_no")
     newest = current_customers(stamped)

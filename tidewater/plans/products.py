@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.utc import parse_utc
 from ..operators import cdc
 from ..operators.ordering import number_rows
 from ..session import read_table
@@ -207,7 +208,7 @@ def undeclared_category_entries(spark: SparkSession, tables: str) -> DataFrame:
 def late_product_entries(spark: SparkSession, tables: str) -> DataFrame:
     """Entries landed more than 24 hours after their processing time."""
     e = entries(spark, tables, ("id", VERSION))
-    processed = F.try_to_timestamp(F.col(VERSION), F.lit("yyyy-MM-dd HH:mm:ss"))
+    processed = parse_utc(F.col(VERSION))
     lag_us = F.unix_micros("landed_at") - F.unix_micros(processed)
     late = e.withColumn("_lag", lag_us).where(F.col("_lag") > F.lit(24 * 3600 * 1_000_000))
     return late.select("doc_id", "pos", "id", VERSION, "landed_at",

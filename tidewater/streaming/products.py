@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.utc import utc_text
 from ..operators import cdc
 from ..session import read_table, scratch_path
 from ..sinks.versioned import VersionedTable
@@ -135,7 +136,7 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_part
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{store.rstrip('/')}/products")
     done = set(table.info()["batches"])
-    staged_docs = feed.withColumn("batch", F.date_format("landed_at", "yyyy-MM-dd"))
+    staged_docs = feed.withColumn("batch", utc_text(F.col("landed_at"), "yyyy-MM-dd"))
     days = sorted(r["batch"] for r in staged_docs.select("batch").distinct().collect())
     pending_days = [d for d in days if d not in done]
     if pending_days:
