@@ -111,3 +111,19 @@ def test_cleansing_job_layout(spark, data_dir, scratch):
     before = as_set(catalog.read_category_tables(spark, out, cats))
     catalog.product_cleansing_job(spark, read_table(spark, d, "product_feed"), read_table(spark, d, "category_meta"), out)
     assert as_set(catalog.read_category_tables(spark, out, cats)) == before
+
+
+def test_scans_are_pruned_and_filtered(spark, data_dir):
+    plan = products.product_upsert_latest(spark, small(data_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(landed_at" in plan and "GreaterThanOrEqual(landed_at" in plan
+    assert "ReadSchema: struct<doc_id:bigint,landed_at:timestamp,body:string>" in plan
+    assert "source_file" not in plan
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch, capsys):
+    from tidewater.__main__ import jobs, main
+    registry = jobs()
+    assert {"latest_product_versions", "customer_rows", "product_cleansing"} <= set(registry)
+    assert main(["--list"]) == 0 and "latest_product_versions" in capsys.readouterr().out
+    assert main(["product_max_version", small(data_dir), f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == products.product_max_version(spark, small(data_dir)).count()

@@ -36,8 +36,9 @@ def newest() -> list:
     return cdc.newest_first(VERSION, LANDING_ORDER)
 
 
-def entries(spark: SparkSession, tables: str, fields=ALL_FIELDS, distinct_documents: bool = True) -> DataFrame:
-    return feed_entries(read_table(spark, tables, FEED), fields, distinct_documents)
+def entries(spark: SparkSession, tables_dir: str, fields=ALL_FIELDS, distinct_documents: bool = True) -> DataFrame:
+    """Product entries of the stored feed (see ``sources.feed.feed_entries``)."""
+    return feed_entries(read_table(spark, tables_dir, FEED), fields, distinct_documents)
 
 
 def split_sides(df: DataFrame, cutoff: datetime = STORED_BEFORE) -> tuple[DataFrame, DataFrame]:
