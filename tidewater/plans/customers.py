@@ -125,12 +125,14 @@ def customer_batch_diff(spark: SparkSession, tables: str) -> DataFrame:
     files = read_table(spark, tables, FILES)
     recs = customer_records(files)
     # The batch is a single file, found by one global maximum (a scalar).
-    last = recs.agg(F.max(F.struct(*FILE_ORDER)).alias("m")).first()["m"]
+    # Compared as epoch microseconds, so no time-zone conversion touches the value.
+    recs = recs.withColumn("_landed_us", F.unix_micros("landed_at"))
+    last = recs.agg(F.max(F.struct("_landed_us", "file_id")).alias("m")).first()["m"]
     if last is None:
         return recs.sparkSession.createDataFrame([], "customer_id string, status string")
-    is_batch = (F.col("landed_at") == F.lit(last["landed_at"])) & (F.col("file_id") == F.lit(last["file_id"]))
-    earlier = (F.col("landed_at") < F.lit(last["landed_at"])) | (
-        (F.col("landed_at") == F.lit(last["landed_at"])) & (F.col("file_id") < F.lit(last["file_id"])))
+    at, fid = F.lit(last["_landed_us"]), F.lit(last["file_id"])
+    is_batch = (F.col("_landed_us") == at) & (F.col("file_id") == fid)
+    earlier = (F.col("_landed_us") < at) | ((F.col("_landed_us") == at) & (F.col("file_id") < fid))
     batch = latest_record_per_customer(recs.where(is_batch))
     before = latest_record_per_customer(recs.where(earlier)).select(
         F.col("customer_id").alias("_id"), F.lit(True).alias("_stored"),
