@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from ..operators import cdc
 from ..operators.nested import extract_child_table
 from ..session import read_table, scratch_path
-from ..sinks.files import CSV_READ_OPTIONS, append_csv, write_by_category, write_csv
+from ..sinks.files import (CSV_READ_OPTIONS, EXACT_SUFFIX, append_csv, restore_exact, with_exact_copy,
+                           write_by_category, write_csv)
 from ..sinks.versioned import VersionedTable
 from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, entry_key_maps, feed_entries, product_struct
 from ..sources.metadata import declared_attributes, declared_categories
@@ -267,8 +268,9 @@ def flat_schema() -> T.StructType:
 
 
 def read_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Per-category JSON output read back with the product schema (partition values as text)."""
-    return spark.read.schema(flat_schema()).json(root).select(*FLAT_FIELDS)
+    """Per-category JSON output read back with the product schema, exact category values."""
+    schema = T.StructType([*flat_schema().fields, T.StructField(f"category{EXACT_SUFFIX}", T.StringType())])
+    return restore_exact(spark.read.schema(schema).json(root), "category").select(*FLAT_FIELDS)
 
 
 def category_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -310,20 +312,20 @@ def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str,
     try:
         fresh = batch_rows.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")
         if table.exists():
-            existing = table.read(schema=_store_schema())
+            existing = restore_exact(table.read(schema=_store_schema()), "category")
             merged = cdc.merge_outer_latest(existing, fresh, PRODUCT_KEY, VERSION, ("landed_at", "doc_id", "pos"))
         else:
             merged = current(fresh)
         run_concurrently(
             lambda: append_csv(ratings(batch_rows), f"{store.rstrip('/')}/ratings"),
-            lambda: table.commit(merged, batch=batch, partition_by=("category",)))
+            lambda: table.commit(with_exact_copy(merged, "category"), batch=batch, partition_by=("category",)))
     finally:
         batch_rows.unpersist()
 
 
 def _store_schema() -> T.StructType:
     extra = [T.StructField("landed_at", T.TimestampType()), T.StructField("doc_id", T.LongType()),
-             T.StructField("pos", T.IntegerType())]
+             T.StructField("pos", T.IntegerType()), T.StructField(f"category{EXACT_SUFFIX}", T.StringType())]
     return T.StructType(list(flat_schema().fields) + extra)
 
 
@@ -334,7 +336,7 @@ def category_cdc_merge(spark: SparkSession, tables: str) -> DataFrame:
     cdc_merge_job(spark, stored, store, batch="stored")
     cdc_merge_job(spark, incoming, store, batch="incoming")
     table = VersionedTable(spark, f"{store}/products", fmt="json")
-    return table.read(schema=_store_schema()).select(*FLAT_FIELDS)
+    return restore_exact(table.read(schema=_store_schema()), "category").select(*FLAT_FIELDS)
 
 
 REPLACE_FIELDS = tuple(f for f in ALL_FIELDS if f != "reviews")

@@ -11,6 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Suffix of the in-file copy of a partition column (see ``with_exact_copy``).
+EXACT_SUFFIX = "__value"
 
 # Writer options for CSV that round-trips text unchanged.
 CSV_WRITE_OPTIONS = {
@@ -49,17 +53,33 @@ def write_json_compressed(df: DataFrame, path: str, mode: str, codec: str = "sna
     write_json(df, path, mode=mode, compression=codec)
 
 
+def with_exact_copy(df: DataFrame, by: str) -> DataFrame:
+    """Add an in-file copy of partition column ``by``.  Spark writes a null and an empty
+    string into the same default partition folder and reads both back as null; the copy
+    keeps the exact value."""
+    return df.withColumn(f"{by}{EXACT_SUFFIX}", F.col(by))
+
+
+def restore_exact(df: DataFrame, by: str) -> DataFrame:
+    """Replace partition column ``by`` read from folder names by its exact in-file copy."""
+    copy = f"{by}{EXACT_SUFFIX}"
+    if copy not in df.columns:
+        return df
+    return df.withColumn(by, F.col(copy)).drop(copy)
+
+
 def write_by_category(df: DataFrame, root: str, by: str = "category", fmt: str = "json",
                       spread: Sequence[str] = ()) -> None:
     """One folder per distinct value of ``by``; a run replaces only the values it holds
     and leaves the others (dynamic partition overwrite).  Null values get Spark's
-    default partition folder, so they are kept rather than lost.
+    default partition folder, so they are kept rather than lost; the exact value is
+    also kept in the files (read back with ``restore_exact``).
 
     With ``spread`` columns the rows are range-partitioned on ``by`` plus those columns
     first: each task then writes few folders, and a value holding a large share of
     the rows is split over several tasks instead of one.
     """
-    parts = df.repartitionByRange(by, *spread) if spread else df
+    parts = with_exact_copy(df.repartitionByRange(by, *spread) if spread else df, by)
     (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).format(fmt).save(root))
 
