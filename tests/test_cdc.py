@@ -109,3 +109,26 @@ def test_sort_by_recency(spark):
                                 (None, "1", 1, "d"), ("m10", "3", 1, "e")], SCHEMA)
     got = [r["x"] for r in cdc.sort_by_recency(df, ["k"], "v", ["t"]).collect()]
     assert got == ["d", "e", "b", "c", "a"]
+
+
+def test_create_or_upsert_parts_follow_load_order(spark, scratch):
+    from tidewater.plans.catalog import create_or_upsert, read_current
+    from tidewater.sinks.versioned import VersionedTable
+    loads = [
+        [("a", "2", 0, "first"), ("b", "1", 0, "b-first"), (None, "1", 0, "null-first")],
+        [("a", "2", 1, "tie-later-load"), ("b", "0", 1, "stale"), ("c", None, 1, "c")],
+        [("a", "1", 2, "older"), (None, "1", 2, "null-tie-later"), ("c", None, 2, "c-later")],
+    ]
+    results = {}
+    for max_parts in (16, 2, 1):
+        path = f"{scratch}/t{max_parts}"
+        for n, rows in enumerate(loads):
+            create_or_upsert(spark.createDataFrame(rows, SCHEMA), path, ["k"], "v", batch=n, max_parts=max_parts)
+        create_or_upsert(spark.createDataFrame(loads[2], SCHEMA), path, ["k"], "v", batch=2, max_parts=max_parts)
+        results[max_parts] = rows_of(read_current(VersionedTable(spark, path), ["k"], "v"))
+    assert results[16] == results[2] == results[1] == sorted(
+        [("a", "tie-later-load"), ("b", "b-first"), ("c", "c-later"), (None, "null-tie-later")], key=repr)
+
+
+def rows_of(df):
+    return sorted(((r["k"], r["x"]) for r in df.collect()), key=repr)

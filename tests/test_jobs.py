@@ -101,16 +101,19 @@ def test_cleansing_job_layout(spark, data_dir, scratch):
     for r in catalog.table_columns(read_table(spark, d, "product_feed"), read_table(spark, d, "category_meta")).collect():
         layout.setdefault(r["category"], []).append((r["ordinal"], r["column_name"]))
     for cat in cats:
-        table = VersionedTable(spark, catalog.category_folder(out, cat)).read()
+        table = catalog.read_current(VersionedTable(spark, catalog.category_folder(out, cat)), ("category", "id"),
+                                     "ProcessedTimestamp")
         assert table.columns == [c for _, c in sorted(layout[cat])]
         assert "isCategoryValid" not in table.columns and "Processor" not in table.columns
     assert VersionedTable(spark, catalog.category_folder(out, "Toys")).read().count() == 0
     assert "Type" in VersionedTable(spark, catalog.category_folder(out, "Beauty")).read().columns
+    assert len(VersionedTable(spark, catalog.category_folder(out, "Beauty")).info()["parts"]) == 1
     assert catalog.read_ratings(spark, f"{out}/ratings").count() == catalog.product_cleansing_ratings(spark, d).count()
     # A second load of the same feed upserts into the existing tables and changes nothing.
     before = as_set(catalog.read_category_tables(spark, out, cats))
     catalog.product_cleansing_job(spark, read_table(spark, d, "product_feed"), read_table(spark, d, "category_meta"), out)
     assert as_set(catalog.read_category_tables(spark, out, cats)) == before
+    assert len(VersionedTable(spark, catalog.category_folder(out, "Beauty")).info()["parts"]) == 2
 
 
 def test_scans_are_pruned_and_filtered(spark, data_dir):

@@ -127,7 +127,7 @@ def read_category_tables(spark: SparkSession, root: str, categories: Sequence[st
     for cat in categories:
         table = VersionedTable(spark, category_folder(root, cat))
         if table.exists():
-            frames.append(table.read())
+            frames.append(read_current(table, PRODUCT_KEY, VERSION))
     out = cdc.union_batches(*frames)
     missing = [c for c in CLEANSED_COLUMNS if c not in out.columns]
     types = {f: t for f, t in zip(FLAT_FIELDS, product_struct(FLAT_FIELDS).fields)}
@@ -176,18 +176,39 @@ def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame,
     return categories
 
 
-def create_or_upsert(incoming: DataFrame, path: str, keys: Sequence[str], version: str, batch=None) -> None:
-    """Create the table at ``path`` on the first load, otherwise upsert (newer version
-    wins, incoming wins ties) and commit a new version; a batch id already applied is
-    skipped."""
+# Parts a category table may hold before a load compacts them into one.
+MAX_PARTS = 16
+
+
+def create_or_upsert(incoming: DataFrame, path: str, keys: Sequence[str], version: str, batch=None,
+                     max_parts: int = MAX_PARTS) -> None:
+    """Create the table at ``path`` on the first load, otherwise upsert: per key the newer
+    version wins and a later load wins ties (whole rows, nulls included).
+
+    A load adds its rows as a new part, which costs what the load holds; readers
+    (``read_current``) apply the rule across parts in commit order, and once
+    ``max_parts`` parts accumulate the load compacts them into one.  A batch id already
+    applied is skipped."""
     table = VersionedTable(incoming.sparkSession, path)
     if batch is not None and table.applied(batch):
         return
-    if table.exists():
-        merged = cdc.upsert_latest(table.read(), incoming, keys, version)
+    parts = table.info()["parts"]
+    if not parts:
+        table.commit(incoming, batch=batch)
+    elif len(parts) < max_parts:
+        table.append(incoming, batch=batch)
     else:
-        merged = incoming
-    table.commit(merged, batch=batch)
+        merged = cdc.upsert_latest(read_current(table, keys, version), incoming, keys, version)
+        table.commit(merged, batch=batch)
+
+
+def read_current(table: VersionedTable, keys: Sequence[str], version: str) -> DataFrame:
+    """Current rows of an upserted table: per key, the newest version, later parts winning ties."""
+    if len(table.info()["parts"]) == 1:
+        return table.read()
+    rows = table.read_ordered("_part")
+    order = [F.col(version).desc_nulls_last(), F.col("_part").desc()]
+    return cdc.latest_per_key(rows, keys, order).drop("_part")
 
 
 def product_cleansing(spark: SparkSession, tables: str) -> DataFrame:

@@ -102,7 +102,23 @@ class VersionedTable:
         frames = [reader.load(p) for p in paths]
         out = frames[0]
         for frame in frames[1:]:
-            out = out.unionByName(frame)
+            out = out.unionByName(frame, allowMissingColumns=True)
+        return out
+
+    def read_ordered(self, column: str = "_part", schema=None) -> DataFrame:
+        """All rows of the current version with ``column`` holding each row's part number
+        in commit order (0 = oldest), for readers that let later parts win ties."""
+        from pyspark.sql import functions as F
+        paths = self.parts()
+        if not paths:
+            raise FileNotFoundError(f"table {self.path} has no committed version")
+        reader = self.spark.read.format(self.fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        frames = [reader.load(p).withColumn(column, F.lit(i)) for i, p in enumerate(paths)]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame, allowMissingColumns=True)
         return out
 
     def add_part(self, folder: str | None, batch=None, extra: dict | None = None) -> int:
