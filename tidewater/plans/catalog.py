@@ -319,45 +319,74 @@ def category_partition_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     return read_categories(spark, out)
 
 
-def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str, batch=None) -> None:
-    """Merge a batch of entries into the category store: append its ratings as CSV, then
-    rewrite the store as JSON partitioned by category with, per (category, id), the
-    whole row of the newer side (incoming on ties).  A missing store is empty; the
-    rewrite goes to a new version, so a failure leaves the old store readable.  The
-    batch is parsed once and both writes run concurrently."""
+def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str, batch=None,
+                  max_parts: int = MAX_PARTS) -> None:
+    """Merge a batch of entries into the category store: append its ratings as CSV and add
+    its newest row per (category, id) to the store, JSON partitioned by category.
+
+    Readers (``read_cdc_store``) keep, per key, the whole row of the newest version, a
+    later load winning ties; a key with a null part never matches across loads, so each
+    load's such rows stay.  Every row carries its load number, so this holds across
+    parts and after compaction (every ``max_parts`` loads).  A missing store is empty; a
+    failed write leaves the previous store readable; a batch id already applied is
+    skipped.  The batch is parsed once and both writes run concurrently."""
     from pyspark import StorageLevel
     table = VersionedTable(spark, f"{store.rstrip('/')}/products", fmt="json")
     if batch is not None and table.applied(batch):
         return
+    info = table.info()
+    load = len(info["batches"]) + 1
     batch_rows = incoming_entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = batch_rows.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")
-        if table.exists():
-            existing = restore_exact(table.read(schema=_store_schema()), "category")
-            merged = cdc.merge_outer_latest(existing, fresh, PRODUCT_KEY, VERSION, ("landed_at", "doc_id", "pos"))
-        else:
-            merged = current(fresh)
-        run_concurrently(
-            lambda: append_csv(ratings(batch_rows), f"{store.rstrip('/')}/ratings"),
-            lambda: table.commit(with_exact_copy(merged, "category"), batch=batch, partition_by=("category",)))
+        fresh = current(batch_rows.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")).withColumn(
+            "load_seq", F.lit(load))
+        parts = info["parts"]
+
+        def write_store() -> None:
+            if parts and len(parts) < max_parts:
+                table.append(with_exact_copy(fresh, "category"), batch=batch, partition_by=("category",))
+                return
+            rows = merge_loads(cdc.union_batches(read_store_rows(table), fresh)) if parts else fresh
+            table.commit(with_exact_copy(rows, "category"), batch=batch, partition_by=("category",))
+
+        run_concurrently(lambda: append_csv(ratings(batch_rows), f"{store.rstrip('/')}/ratings"), write_store)
     finally:
         batch_rows.unpersist()
 
 
+def merge_loads(rows: DataFrame) -> DataFrame:
+    """Newest row per (category, id) by version, later load winning ties; rows whose key
+    has a null part are kept apart per load."""
+    has_null = F.col("category").isNull() | F.col("id").isNull()
+    apart = rows.withColumn("_apart", F.when(has_null, F.col("load_seq")))
+    order = [F.col(VERSION).desc_nulls_last(), F.col("load_seq").desc()]
+    return cdc.latest_per_key(apart, [*PRODUCT_KEY, "_apart"], order).drop("_apart")
+
+
 def _store_schema() -> T.StructType:
     extra = [T.StructField("landed_at", T.TimestampType()), T.StructField("doc_id", T.LongType()),
-             T.StructField("pos", T.IntegerType()), T.StructField(f"category{EXACT_SUFFIX}", T.StringType())]
+             T.StructField("pos", T.IntegerType()), T.StructField("load_seq", T.IntegerType()),
+             T.StructField(f"category{EXACT_SUFFIX}", T.StringType())]
     return T.StructType(list(flat_schema().fields) + extra)
 
 
+def read_store_rows(table: VersionedTable) -> DataFrame:
+    return restore_exact(table.read(schema=_store_schema()), "category")
+
+
+def read_cdc_store(table: VersionedTable) -> DataFrame:
+    """Current rows of the category store (parts merged)."""
+    rows = read_store_rows(table)
+    return merge_loads(rows) if len(table.info()["parts"]) > 1 else rows
+
+
 def category_cdc_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The category store after loading the stored side and then merging the incoming side."""
     store = scratch_path(spark, "cdc-store")
     stored, incoming = split_sides(entries(spark, tables, ALL_FIELDS))
     cdc_merge_job(spark, stored, store, batch="stored")
     cdc_merge_job(spark, incoming, store, batch="incoming")
-    table = VersionedTable(spark, f"{store}/products", fmt="json")
-    return restore_exact(table.read(schema=_store_schema()), "category").select(*FLAT_FIELDS)
+    return read_cdc_store(VersionedTable(spark, f"{store}/products", fmt="json")).select(*FLAT_FIELDS)
 
 
 REPLACE_FIELDS = tuple(f for f in ALL_FIELDS if f != "reviews")
