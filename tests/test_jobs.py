@@ -130,3 +130,12 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch, capsys):
     assert main(["--list"]) == 0 and "latest_product_versions" in capsys.readouterr().out
     assert main(["product_max_version", small(data_dir), f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == products.product_max_version(spark, small(data_dir)).count()
+
+
+def test_newest_per_key_limits_rows_before_the_shuffle(spark, data_dir):
+    plan = products.latest_product_versions(spark, small(data_dir))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    # Plan text lists parents first: the partial limit is below the exchange, i.e. runs before it.
+    assert partial > exchange
