@@ -127,3 +127,22 @@ def test_calendar_helpers_ignore_session_time_zone(spark):
         assert results[0] == (1711927800, "2024-03-31", 1711929600)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_published_tables_match_cleansing_layout(spark, data_dir, scratch):
+    from tidewater.plans.catalog import CLEANSED_COLUMNS, category_folder, read_category_tables, read_current
+    d = os.path.join(data_dir, "sf0.001")
+    meta = spark.read.parquet(f"{d}/category_meta.parquet")
+    current = streaming.feed_stream_ingest(spark, d, meta, f"{scratch}/store", f"{scratch}/ckpt",
+                                           file_glob="product_feed.parquet", publish_to=f"{scratch}/pub")
+    cleansing_out = f"{scratch}/cleansing"
+    feed = spark.read.parquet(f"{d}/product_feed.parquet")
+    cats = catalog.product_cleansing_job(spark, feed, meta, cleansing_out)
+    for cat in cats:
+        published = read_current(VersionedTable(spark, category_folder(f"{scratch}/pub", cat)),
+                                 ("category", "id"), "ProcessedTimestamp")
+        batch = read_current(VersionedTable(spark, category_folder(cleansing_out, cat)),
+                             ("category", "id"), "ProcessedTimestamp")
+        assert published.columns == batch.columns
+        assert rows(published) == rows(batch)
+    assert rows(read_category_tables(spark, f"{scratch}/pub", cats)) == rows(current.select(*CLEANSED_COLUMNS))

@@ -180,6 +180,28 @@ def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame,
 MAX_PARTS = 16
 
 
+def publish_category_tables(current_rows: DataFrame, feed: DataFrame, meta: DataFrame, output: str,
+                            parallel_writes: int = 4) -> list[str]:
+    """Write current cleansed rows into one table per declared category under
+    ``output/products/``, each holding only its declared attributes plus the fixed
+    columns present in the feed (the cleansing job's layout), upserting into tables that
+    exist.  Returns the declared categories."""
+    from concurrent.futures import ThreadPoolExecutor
+    layout = table_columns(feed, meta).collect()   # metadata-sized
+    categories = [r["category"] for r in declared_categories(meta).collect()]
+
+    def load(cat: str) -> None:
+        cols = [r["column_name"] for r in sorted((r for r in layout if r["category"] == cat),
+                                                 key=lambda r: r["ordinal"])]
+        rows = current_rows.where(F.col("category") == cat).select(*(cols or ["category", "id"]))
+        create_or_upsert(rows, category_folder(output, cat), PRODUCT_KEY, VERSION)
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        for done in [pool.submit(load, cat) for cat in categories]:
+            done.result()
+    return categories
+
+
 def create_or_upsert(incoming: DataFrame, path: str, keys: Sequence[str], version: str, batch=None,
                      max_parts: int = MAX_PARTS) -> None:
     """Create the table at ``path`` on the first load, otherwise upsert: per key the newer

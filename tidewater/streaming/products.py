@@ -24,7 +24,8 @@ from ..operators import cdc
 from ..session import read_table, scratch_path
 from ..sinks.versioned import VersionedTable
 from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, feed_entries
-from ..plans.catalog import CLEANSED_COLUMNS, REVIEW_COLUMNS, cleanse, declared_attribute_map
+from ..plans.catalog import (CLEANSED_COLUMNS, REVIEW_COLUMNS, cleanse, declared_attribute_map,
+                             publish_category_tables)
 from ..sinks.files import CSV_WRITE_OPTIONS
 from ..sources.feed import product_struct
 from ..plans.products import FEED, META, PRODUCT_KEY, newest
@@ -101,25 +102,33 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 def feed_stream_ingest(spark: SparkSession, landing: str, meta: DataFrame, store: str, checkpoint: str,
                        file_glob: str | None = None, archive_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, publish_to: str | None = None) -> DataFrame:
     """Ingest landed product-document tables under ``landing`` continuously (here: all
-    that is available, then stop); each micro-batch is cleansed and merged once."""
+    that is available, then stop); each micro-batch is cleansed and merged once.  With
+    ``publish_to`` the current rows are then written as per-category tables in the
+    cleansing job's layout."""
     options = {"pathGlobFilter": file_glob} if file_glob else {}
     schema = spark.read.options(**options).parquet(landing).schema
     attributes = declared_attribute_map(meta)
     ingest_available(spark, landing, schema, lambda df, bid: load_feed_batch(df, attributes, store, bid),
                      checkpoint, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir,
                      options=options)
-    return read_store(spark, store)
+    current = read_store(spark, store)
+    if publish_to:
+        publish_category_tables(current, spark.read.options(**options).parquet(landing), meta, publish_to)
+    return current
 
 
 def product_feed_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Per-category current tables after streaming in every landed product document."""
-    return feed_stream_ingest(spark, tables, read_table(spark, tables, META), scratch_path(spark, "feed-store"),
-                              scratch_path(spark, "feed-stream-checkpoint"), file_glob=f"{FEED}.parquet")
+    store = scratch_path(spark, "feed-store")
+    return feed_stream_ingest(spark, tables, read_table(spark, tables, META), store,
+                              scratch_path(spark, "feed-stream-checkpoint"), file_glob=f"{FEED}.parquet",
+                              publish_to=f"{store}/published")
 
 
-def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_parts: int = MAX_PARTS) -> DataFrame:
+def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_parts: int = MAX_PARTS,
+                          publish_to: str | None = None) -> DataFrame:
     """Load the feed one UTC landing day at a time, in day order, into the store.
 
     The pending days are prepared in one pass: documents are parsed once, each day's
@@ -164,13 +173,17 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_part
             if parts >= max_parts:
                 table.commit(merge_cleansed(None, table.read(schema=store_schema())), partition_by=("category",))
                 parts = 1
-    return read_store(spark, store)
+    current = read_store(spark, store)
+    if publish_to and pending_days:
+        publish_category_tables(current, feed, meta, publish_to)
+    return current
 
 
 def product_cleansing_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """Per-category current tables after loading the feed day by day."""
-    return incremental_cleansing(read_table(spark, tables, FEED), read_table(spark, tables, META),
-                                 scratch_path(spark, "daily-store"))
+    store = scratch_path(spark, "daily-store")
+    return incremental_cleansing(read_table(spark, tables, FEED), read_table(spark, tables, META), store,
+                                 publish_to=f"{store}/published")
 
 
 def first_seen_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
