@@ -219,14 +219,14 @@ def document_components(spark: SparkSession, tables: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str | None = None) -> DataFrame:
     """One document of every near-duplicate group (five-word shingles, similarity 0.8), the one
     with the smallest doc_id, with all columns; of repeated rows one stays."""
-    hashed, times = free_name(docs, "text_hash"), free_name(docs, "times")
+    own, hashed, leaves = (free_name(docs, stem) for stem in ("id", "text_hash", "leaves"))
     found = near_duplicates(docs)
     gone = (found.where("n_shingles > 0").groupBy("doc_id", "text_hash")
             .agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
             .withColumn("leaves", ~F.col("doc_id").eqNullSafe(F.col("component_id"))).where("leaves or times > 1")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "leaves"))
+            .select("doc_id", F.col("text_hash").alias("hash"), "leaves").toDF(own, free_name(docs, "hash"), leaves))
     marked = docs.withColumn(hashed, F.xxhash64("text"))
-    same = marked["doc_id"].eqNullSafe(gone["_id"]) & (marked[hashed] == gone["_hash"])
-    marked = marked.join(gone, same, "left").where(~F.coalesce("leaves", F.lit(False)))
-    repeated = marked.where("leaves is not null").dropDuplicates(["doc_id", hashed])
-    return marked.where("leaves is null").union(repeated).select(*docs.columns)
+    same = marked["doc_id"].eqNullSafe(gone[own]) & (marked[hashed] == gone[gone.columns[1]])
+    marked = marked.join(gone, same, "left").where(~F.coalesce(leaves, F.lit(False)))
+    repeated = marked.where(F.col(leaves).isNotNull()).dropDuplicates(["doc_id", hashed])
+    return marked.where(F.col(leaves).isNull()).union(repeated).select(*docs.columns)

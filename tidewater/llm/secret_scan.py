@@ -130,11 +130,11 @@ def find_secrets(docs: DataFrame, name: str, rules: tuple[Rule, ...] = RULES) ->
     empty texts have none; repeated rows get the same spans each.
     """
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
-    found, hashed = candidates(docs, indexed), free_name(docs, "text_hash")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("rules").alias("_rules"))
+    hashed, met = free_name(docs, "text_hash"), free_name(docs, "rules")
+    found = candidates(docs, indexed).toDF(own := free_name(docs, "id"), free_name(docs, "hash"), met)
     marked = docs.withColumn(hashed, F.xxhash64("text"))
-    joined = marked.join(found, marked["doc_id"].eqNullSafe(found["_id"]) & (marked[hashed] == found["_hash"]), "left")
-    parts = [F.when((F.array_contains("_rules", r.name) if r in indexed else F.lit(True)) & F.col("text").rlike(r.pattern),
+    joined = marked.join(found, marked["doc_id"].eqNullSafe(found[own]) & (marked[hashed] == found[found.columns[1]]), "left")
+    parts = [F.when((F.array_contains(met, r.name) if r in indexed else F.lit(True)) & F.col("text").rlike(r.pattern),
                     _spans(F.col("text"), r, i)) for i, r in enumerate(rules)]
     return joined.withColumn(name, F.array_sort(F.flatten(F.array_compact(F.array(*parts))))).select(*docs.columns, name)
 
@@ -153,7 +153,8 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str | None = None, mask: str = "[SECRET]") -> DataFrame:
-    """The documents with every secret, or run of overlapping ones, replaced by ``mask``."""
+    """The documents with every secret, or run of overlapping ones, replaced by ``mask``; their
+    length (n_chars), if they have one, follows."""
     name = free_name(docs, "found")
 
     def cut(so_far: Column, span: Column) -> Column:
@@ -163,4 +164,5 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str | None = None
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda a: F.concat(a["text"], F.substring("text", a["at"] + 1, F.length("text")))
     masked = F.when(F.size(name) > 0, F.aggregate(name, start, cut, rest)).otherwise(F.col("text"))
-    return find_secrets(docs, name).withColumn("text", masked).drop(name)
+    out = find_secrets(docs, name).withColumn("text", masked).drop(name)
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
