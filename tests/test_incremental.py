@@ -64,7 +64,7 @@ def test_day_by_day_equals_whole_feed_and_resumes(spark, scratch):
     version = table.version()
     assert rows(streaming.incremental_cleansing(feed, meta, store)) == expected
     assert table.version() == version
-    assert sorted(table.info()["batches"]) == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert {b.split()[0] for b in table.info()["batches"]} == {"2024-01-01", "2024-01-02", "2024-01-03"}
     m1 = [r for r in expected if r[1] == "m1"][0]
     assert m1[CLEANSED_INDEX["Brand"]] == "tie-later" and m1[CLEANSED_INDEX["popular"]] is True
 
@@ -102,12 +102,14 @@ def test_first_seen_restart(spark, data_dir, scratch):
 
 def test_compaction_keeps_the_same_rows(spark, scratch):
     feed, meta = frames(spark)
+    for day in (2, 3):  # one part for each run that finds new documents
+        streaming.incremental_cleansing(feed.where(f"landed_at < timestamp'2024-01-0{day}'"), meta, f"{scratch}/plain")
     expected = rows(streaming.incremental_cleansing(feed, meta, f"{scratch}/plain"))
     compacted = streaming.incremental_cleansing(feed, meta, f"{scratch}/compacted", max_parts=1)
     assert rows(compacted) == expected
     table = VersionedTable(spark, f"{scratch}/compacted/products")
     assert len(table.info()["parts"]) == 1
-    assert sorted(table.info()["batches"]) == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert {b.split()[0] for b in table.info()["batches"]} == {"2024-01-01", "2024-01-02", "2024-01-03"}
     assert len(VersionedTable(spark, f"{scratch}/plain/products").info()["parts"]) == 3
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..operators import cdc
 from ..operators.nested import extract_child_table
 from ..session import read_table, scratch_path
-from ..sinks.files import (CSV_READ_OPTIONS, EXACT_SUFFIX, append_csv, restore_exact, with_exact_copy,
+from ..sinks.files import (CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EXACT_SUFFIX, restore_exact, with_exact_copy,
                            write_by_category, write_csv)
 from ..sinks.versioned import VersionedTable
 from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, entry_key_maps, feed_entries, product_struct
@@ -98,15 +98,15 @@ def feed_keys(feed: DataFrame) -> DataFrame:
     return maps.select(F.explode(F.map_keys("fields")).alias("column_name")).distinct()
 
 
-def table_columns(feed: DataFrame, meta: DataFrame) -> DataFrame:
-    """Per declared category: its table's columns - declared attributes plus the fixed
+def table_columns(keys: DataFrame, meta: DataFrame) -> DataFrame:
+    """``keys`` holds the keys seen in entries (``feed_keys``).  Per declared category: its table's columns - declared attributes plus the fixed
     columns that occur as a key in some entry - with their 1-based code-point rank."""
     from pyspark.sql import Window
     allowed = (declared_categories(meta)
                .select("category", F.explode(F.array(*[F.lit(c) for c in FIXED_COLUMNS])).alias("column_name"))
                .unionByName(declared_attributes(meta).withColumnRenamed("attribute", "column_name"))
                .distinct())
-    present = allowed.join(feed_keys(feed), "column_name", "inner")
+    present = allowed.join(keys, "column_name", "inner")
     w = Window.partitionBy("category").orderBy("column_name")
     return present.select("category", "column_name", F.row_number().over(w).cast("int").alias("ordinal"))
 
@@ -118,7 +118,15 @@ def ratings(entries_df: DataFrame) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REVIEW_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(REVIEW_SCHEMA).options(**CSV_READ_OPTIONS).csv(path).select(*REVIEW_COLUMNS)
+
+
+def write_batch_ratings(e: DataFrame, store: str) -> None:
+    """Ratings of entries that carry a ``batch``, each batch in a folder of its own: writing a
+    batch again replaces its rows."""
+    rows = e.select("id", "batch", F.inline_outer("reviews")).select(*REVIEW_COLUMNS, "batch")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+     .options(**CSV_WRITE_OPTIONS).csv(f"{store.rstrip('/')}/ratings"))
 
 
 def read_category_tables(spark: SparkSession, root: str, categories: Sequence[str]) -> DataFrame:
@@ -155,7 +163,7 @@ def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame,
             ratings_done = pool.submit(write_csv, ratings(e.where(F.col("isCategoryValid"))),
                                        f"{output.rstrip('/')}/ratings")
             # One row per (category, column) and one per category: metadata-sized results.
-            layout_rows = pool.submit(lambda: table_columns(feed, meta).collect())
+            layout_rows = pool.submit(lambda: table_columns(feed_keys(feed), meta).collect())
             categories = [r["category"] for r in declared_categories(meta).collect()]
             cleansed = cleanse(e.drop("imgs", "reviews"), declared_attribute_map(meta)).persist(
                 StorageLevel.MEMORY_AND_DISK)
@@ -180,14 +188,14 @@ def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame,
 MAX_PARTS = 16
 
 
-def publish_category_tables(current_rows: DataFrame, feed: DataFrame, meta: DataFrame, output: str,
+def publish_category_tables(current_rows: DataFrame, keys: DataFrame, meta: DataFrame, output: str,
                             parallel_writes: int = 4) -> list[str]:
     """Write current cleansed rows into one table per declared category under
     ``output/products/``, each holding only its declared attributes plus the fixed
-    columns present in the feed (the cleansing job's layout), upserting into tables that
+    columns among ``keys``, those seen in entries (the cleansing job's layout), upserting into tables that
     exist.  Returns the declared categories."""
     from concurrent.futures import ThreadPoolExecutor
-    layout = table_columns(feed, meta).collect()   # metadata-sized
+    layout = table_columns(keys, meta).collect()   # metadata-sized
     categories = [r["category"] for r in declared_categories(meta).collect()]
 
     def load(cat: str) -> None:
@@ -226,8 +234,6 @@ def create_or_upsert(incoming: DataFrame, path: str, keys: Sequence[str], versio
 
 def read_current(table: VersionedTable, keys: Sequence[str], version: str) -> DataFrame:
     """Current rows of an upserted table: per key, the newest version, later parts winning ties."""
-    if len(table.info()["parts"]) == 1:
-        return table.read()
     rows = table.read_ordered("_part")
     order = [F.col(version).desc_nulls_last(), F.col("_part").desc()]
     return cdc.latest_per_key(rows, keys, order).drop("_part")
@@ -260,7 +266,7 @@ def current_product_reviews(spark: SparkSession, tables: str) -> DataFrame:
 
 def category_table_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Column layout of each per-category table."""
-    return table_columns(read_table(spark, tables, FEED), read_table(spark, tables, META))
+    return table_columns(feed_keys(read_table(spark, tables, FEED)), read_table(spark, tables, META))
 
 
 def metadata_attribute_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -343,8 +349,8 @@ def category_partition_overwrite(spark: SparkSession, tables: str) -> DataFrame:
 
 def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str, batch=None,
                   max_parts: int = MAX_PARTS) -> None:
-    """Merge a batch of entries into the category store: append its ratings as CSV and add
-    its newest row per (category, id) to the store, JSON partitioned by category.
+    """Merge a batch of entries into the category store: write its ratings as CSV, in a folder
+    of the batch that a retry replaces, and add its newest row per (category, id) to the store, JSON partitioned by category.
 
     Readers (``read_cdc_store``) keep, per key, the whole row of the newest version, a
     later load winning ties; a key with a null part never matches across loads, so each
@@ -371,7 +377,8 @@ def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str,
             rows = merge_loads(cdc.union_batches(read_store_rows(table), fresh)) if parts else fresh
             table.commit(with_exact_copy(rows, "category"), batch=batch, partition_by=("category",))
 
-        run_concurrently(lambda: append_csv(ratings(batch_rows), f"{store.rstrip('/')}/ratings"), write_store)
+        run_concurrently(lambda: write_batch_ratings(batch_rows.withColumn(
+            "batch", F.lit(str(load if batch is None else batch))), store), write_store)
     finally:
         batch_rows.unpersist()
 
@@ -398,8 +405,7 @@ def read_store_rows(table: VersionedTable) -> DataFrame:
 
 def read_cdc_store(table: VersionedTable) -> DataFrame:
     """Current rows of the category store (parts merged)."""
-    rows = read_store_rows(table)
-    return merge_loads(rows) if len(table.info()["parts"]) > 1 else rows
+    return merge_loads(read_store_rows(table))
 
 
 def category_cdc_merge(spark: SparkSession, tables: str) -> DataFrame:

@@ -206,10 +206,10 @@ def load_customer_batch(files: DataFrame, table, batch_id, now: datetime = LOAD_
 
 def read_customers(table) -> DataFrame:
     """The customer table's current rows (parts merged)."""
-    rows = table.read()
-    if len(table.info()["parts"]) > 1:
-        rows = current_customers(rows)
-    return rows.select(*TABLE_COLUMNS)
+    if not table.exists():  # no file had records yet
+        texts = ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS)
+        return table.spark.createDataFrame([], f"{texts}, effective_date timestamp").select(*TABLE_COLUMNS)
+    return current_customers(table.read()).select(*TABLE_COLUMNS)
 
 
 def customer_incremental(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
@@ -239,9 +239,11 @@ def customer_csv_folder_incremental(spark: SparkSession, landing: str, table_pat
     files to ``archive_dir`` after their batch commits; returns the current table."""
     from ..sinks.versioned import VersionedTable
     from ..sources.landed_files import stream_landed_files
+    from ..streaming.landing import named_batches
     table = VersionedTable(spark, table_path)
     files = stream_landed_files(spark, landing, file_glob, max_files_per_trigger, archive_dir)
-    query = (files.writeStream.foreachBatch(lambda df, bid: load_customer_batch(df, table, bid, now, max_parts))
+    query = (files.writeStream.foreachBatch(named_batches(
+        spark, lambda df, bid: load_customer_batch(df, table, bid, now, max_parts), checkpoint))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_customers(table)

@@ -57,13 +57,13 @@ def stock_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{target}_quarantine")
 
 
-def append_stock_batch(files: DataFrame, batch_id: int, table_path: str) -> None:
+def append_stock_batch(files: DataFrame, batch_id: str, table_path: str) -> None:
     """Append one micro-batch of landed stock files exactly once.
 
     Each micro-batch writes its own ``load_batch`` partition with dynamic overwrite, so
     a replayed batch replaces its own rows instead of appending them twice.
     """
-    rows = stock_rows(files).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+    rows = stock_rows(files).withColumn("load_batch", F.lit(str(batch_id)))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("load_batch").parquet(table_path))
 

@@ -40,9 +40,13 @@ def append_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path, mode="append")
 
 
+# Timestamps in JSON text keep their microseconds.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """JSON lines; null fields are omitted by the format, so read back with a schema."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**JSON_TIMES)
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)
@@ -54,10 +58,14 @@ def write_json_compressed(df: DataFrame, path: str, mode: str, codec: str = "sna
 
 
 def with_exact_copy(df: DataFrame, by: str) -> DataFrame:
-    """Add an in-file copy of partition column ``by``.  Spark writes a null and an empty
-    string into the same default partition folder and reads both back as null; the copy
-    keeps the exact value."""
-    return df.withColumn(f"{by}{EXACT_SUFFIX}", F.col(by))
+    """Add an in-file copy of partition column ``by`` and give an empty value a folder of its own.
+
+    Spark writes a null and an empty string into the same default partition folder and reads
+    both back as null, and replacing one would remove the other.  An empty string therefore
+    becomes ``_`` in the folder's name, and names that begin with ``_`` get another one."""
+    special = (F.col(by) == "") | F.col(by).startswith("_")
+    folder = F.when(special, F.concat(F.lit("_"), F.col(by))).otherwise(F.col(by))
+    return df.withColumn(f"{by}{EXACT_SUFFIX}", F.col(by)).withColumn(by, folder)
 
 
 def restore_exact(df: DataFrame, by: str) -> DataFrame:

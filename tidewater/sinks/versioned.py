@@ -28,6 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 _MARKER = re.compile(r"^(\d{10})\.json$")
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in one step; an existing target is an error and stays as it is."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files, path = jvm.org.apache.hadoop.fs, jvm.org.apache.hadoop.fs.Path(target)
+    options = spark.sparkContext._gateway.new_array(files.Options.Rename, 0)
+    files.FileContext.getFileContext(path.toUri(), conf).rename(files.Path(source), path, options)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
@@ -121,25 +130,28 @@ class VersionedTable:
             out = out.unionByName(frame, allowMissingColumns=True)
         return out
 
-    def add_part(self, folder: str | None, batch=None, extra: dict | None = None) -> int:
-        """Commit a batch whose rows were already written to ``folder`` (relative to the
-        table path, inside it) as a new part; ``None`` records the batch with no rows."""
+    def add_part(self, folder: str, batches=(), extra: dict | None = None) -> int:
+        """Commit batches whose rows were already written to ``folder`` (relative to the
+        table path, inside it) as a new part."""
         info = self.info()
         # No data folder is written here, so the next marker number is enough; a marker
         # that already exists makes the create fail instead of overwriting it.
         version = (info["version"] or 0) + 1
-        parts = list(info["parts"]) + ([folder] if folder else [])
-        self._mark(version, list(info["batches"]) + ([batch] if batch is not None else []), parts,
+        parts = [*info["parts"], folder]
+        self._mark(version, [*info["batches"], *batches], parts,
                    {**info["extra"], **(extra or {})})
         return version
 
     def _mark(self, version: int, batches: list, parts: list, extra: dict) -> None:
-        marker = self._fs.create(self._Path(f"{self.path}/_commits/{version:010d}.json"), False)
+        # A crash while writing leaves only a file under another name.
+        unfinished = f"{self.path}/_commits/_{version:010d}-{uuid.uuid4().hex}"
+        marker = self._fs.create(self._Path(unfinished), False)
         try:
             record = {"version": version, "batches": batches, "parts": parts, "extra": extra}
             marker.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             marker.close()
+        move_new(self.spark, unfinished, f"{self.path}/_commits/{version:010d}.json")
         self._known = record
 
     def append(self, df: DataFrame, batch=None, partition_by=(), extra: dict | None = None) -> int:

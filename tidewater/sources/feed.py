@@ -72,6 +72,13 @@ def envelope_text(body: Column, key: str = ENVELOPE_KEY) -> Column:
     return F.try_element_at(F.map_values(matching), F.lit(1))
 
 
+def holds_array(body: Column, key: str = ENVELOPE_KEY) -> Column:
+    """Whether the value under the envelope key is a JSON array, not text that looks like one."""
+    members = F.map_entries(F.try_parse_json(body).try_cast("map<string,variant>"))
+    found = F.exists(members, lambda m: (F.lower(m["key"]) == key.lower()) & F.schema_of_variant(m["value"]).startswith("ARRAY"))
+    return F.coalesce(found, F.lit(False))
+
+
 def parse_products(body: Column, element: T.DataType) -> Column:
     """Array of product entries of a document body, or null.
 
@@ -87,7 +94,7 @@ def parse_products(body: Column, element: T.DataType) -> Column:
     # The two spellings differ only in case, so they are renamed by position before use.
     env = env.cast(T.StructType([T.StructField("lower", array_type), T.StructField("upper", array_type)]))
     text = envelope_text(body)
-    fallback = F.when(F.ltrim(text).startswith("["), F.from_json(text, array_type))
+    fallback = F.when(F.ltrim(text).startswith("[") & holds_array(body), F.from_json(text, array_type))
     return F.coalesce(env["lower"], env["upper"], fallback)
 
 
@@ -142,7 +149,7 @@ def document_status(feed: DataFrame) -> DataFrame:
     products array) or ``ok``.  Adds ``reason`` next to the input columns."""
     envelope = F.from_json(F.col("body"), T.MapType(T.StringType(), T.StringType()))
     text = envelope_text(F.col("body"))
-    elements = F.when(F.ltrim(text).startswith("["), F.from_json(text, T.ArrayType(T.StringType())))
+    elements = F.when(F.ltrim(text).startswith("[") & holds_array(F.col("body")), F.from_json(text, T.ArrayType(T.StringType())))
     has_entry = F.coalesce(F.exists(elements, lambda e: e.isNotNull()), F.lit(False))
     reason = (F.when(envelope.isNull(), F.lit("malformed"))
               .when(~has_entry, F.lit("empty"))

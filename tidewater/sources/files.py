@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sinks.files import CSV_READ_OPTIONS
@@ -43,13 +44,15 @@ def scan_csv_inferred(spark: SparkSession, path) -> DataFrame:
 def scan_csv_headerless(spark: SparkSession, paths, names: Sequence[str] | None = None,
                         sep: str = ",", quote: str = '"') -> DataFrame:
     """Quoted CSV without a header, read recursively; columns named ``names`` (default
-    ``_c0, _c1, ...``); every value text."""
+    ``_c0, _c1, ...``); every value text, an empty one null whether quoted or not."""
     opts = {**CSV_READ_OPTIONS, "header": "false", "sep": sep, "quote": quote, "escape": quote,
             "recursiveFileLookup": "true"}
     if names:
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        return spark.read.schema(schema).options(**opts).csv(paths)
-    return spark.read.options(**opts).csv(paths)
+        rows = spark.read.schema(schema).options(**opts).csv(paths)
+    else:
+        rows = spark.read.options(**opts).csv(paths)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

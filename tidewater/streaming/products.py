@@ -15,6 +15,8 @@ partitioned by category, one folder per category.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +26,8 @@ from ..operators import cdc
 from ..session import read_table, scratch_path
 from ..sinks.versioned import VersionedTable
 from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, feed_entries
-from ..plans.catalog import (CLEANSED_COLUMNS, REVIEW_COLUMNS, cleanse, declared_attribute_map,
-                             publish_category_tables)
-from ..sinks.files import CSV_WRITE_OPTIONS
+from ..plans.catalog import (CLEANSED_COLUMNS, cleanse, declared_attribute_map, feed_keys,
+                             publish_category_tables, write_batch_ratings)
 from ..sources.feed import product_struct
 from ..plans.products import FEED, META, PRODUCT_KEY, newest
 from .landing import ingest_available
@@ -42,19 +43,27 @@ def merge_cleansed(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return cdc.latest_per_key(rows, PRODUCT_KEY, newest())
 
 
-def write_batch_ratings(e: DataFrame, store: str, batch=None) -> None:
-    """Ratings of the batch's valid entries, each batch in its own ``batch=`` folder
-    (a replay replaces its own folder instead of appending twice)."""
-    valid = e.where(F.col("isCategoryValid"))
-    if batch is not None:
-        valid = valid.withColumn("batch", F.lit(str(batch)))
-    rows = valid.select("id", "batch", F.inline_outer("reviews")).select(*REVIEW_COLUMNS, "batch")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .options(**CSV_WRITE_OPTIONS).csv(f"{store.rstrip('/')}/ratings"))
+def seen_fields(table: VersionedTable, docs: DataFrame) -> dict:
+    """The keys that entries have had so far, ``docs`` included, for the commit record."""
+    fresh = [r["column_name"] for r in feed_keys(docs).select("column_name").collect()]  # a few field names
+    return {"fields": sorted({*table.info()["extra"].get("fields", []), *fresh})}
+
+
+def publish_changes(spark: SparkSession, store: str, before: list[str], meta: DataFrame, output: str) -> None:
+    """Upsert what changed since the store had the parts ``before`` into the category tables."""
+    table = VersionedTable(spark, f"{store.rstrip('/')}/products")
+    fresh = [part for part in table.parts() if part not in before]
+    if not fresh:
+        return
+    changed = cdc.union_batches(*[spark.read.schema(store_schema()).parquet(p) for p in fresh]).select(*PRODUCT_KEY).distinct()
+    current = read_store(spark, store)
+    same = [current[k].eqNullSafe(changed[k]) for k in PRODUCT_KEY]
+    fields = spark.createDataFrame([(f,) for f in table.info()["extra"]["fields"]], "column_name string")
+    publish_category_tables(current.join(changed, same, "left_semi"), fields, meta, output)
 
 
 def merge_batch(entries_df: DataFrame, attributes: dict, table: VersionedTable, batch_id,
-                max_parts: int = MAX_PARTS) -> None:
+                max_parts: int = MAX_PARTS, extra: dict | None = None) -> None:
     """Cleanse one batch's entries and add them to the store as a new part, or compact
     all parts with the batch into one when the store already holds ``max_parts``;
     skip a committed batch."""
@@ -63,12 +72,12 @@ def merge_batch(entries_df: DataFrame, attributes: dict, table: VersionedTable,
     cleansed = cleanse(entries_df, attributes).select(*STORE_COLUMNS)
     parts = table.info()["parts"]
     if not parts:
-        table.commit(cleansed, batch=batch_id, partition_by=("category",))
+        table.commit(cleansed, batch=batch_id, partition_by=("category",), extra=extra)
     elif len(parts) < max_parts:
-        table.append(cleansed, batch=batch_id, partition_by=("category",))
+        table.append(cleansed, batch=batch_id, partition_by=("category",), extra=extra)
     else:
         merged = merge_cleansed(table.read(schema=store_schema()), cleansed)
-        table.commit(merged, batch=batch_id, partition_by=("category",))
+        table.commit(merged, batch=batch_id, partition_by=("category",), extra=extra)
 
 
 def store_schema() -> T.StructType:
@@ -84,8 +93,8 @@ def load_feed_batch(docs: DataFrame, attributes: dict, store: str, batch_id) ->
     if table.applied(batch_id):
         return
     e = feed_entries(docs, ALL_FIELDS)
-    write_batch_ratings(e, store, batch_id)
-    merge_batch(e.drop("imgs", "reviews"), attributes, table, batch_id)
+    write_batch_ratings(e.where("isCategoryValid").withColumn("batch", F.lit(batch_id)), store)
+    merge_batch(e.drop("imgs", "reviews"), attributes, table, batch_id, extra=seen_fields(table, docs))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -94,10 +103,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     parts = table.info()["parts"]
     if not parts:
         return spark.createDataFrame([], store_schema()).select(*CLEANSED_COLUMNS)
-    rows = table.read(schema=store_schema())
-    if len(parts) > 1:
-        rows = merge_cleansed(None, rows)
-    return rows.select(*CLEANSED_COLUMNS)
+    return merge_cleansed(None, table.read(schema=store_schema())).select(*CLEANSED_COLUMNS)
 
 
 def feed_stream_ingest(spark: SparkSession, landing: str, meta: DataFrame, store: str, checkpoint: str,
@@ -110,13 +116,13 @@ def feed_stream_ingest(spark: SparkSession, landing: str, meta: DataFrame, store
     options = {"pathGlobFilter": file_glob} if file_glob else {}
     schema = spark.read.options(**options).parquet(landing).schema
     attributes = declared_attribute_map(meta)
+    before = VersionedTable(spark, f"{store.rstrip('/')}/products").parts()
     ingest_available(spark, landing, schema, lambda df, bid: load_feed_batch(df, attributes, store, bid),
                      checkpoint, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir,
                      options=options)
-    current = read_store(spark, store)
     if publish_to:
-        publish_category_tables(current, spark.read.options(**options).parquet(landing), meta, publish_to)
-    return current
+        publish_changes(spark, store, before, meta, publish_to)
+    return read_store(spark, store)
 
 
 def product_feed_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,54 +135,47 @@ def product_feed_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_parts: int = MAX_PARTS,
                           publish_to: str | None = None) -> DataFrame:
-    """Load the feed one UTC landing day at a time, in day order, into the store.
-
-    The pending days are prepared in one pass: documents are parsed once, each day's
-    ratings are written to its own folder, and each day's cleansed rows (valid,
-    declared, filled) are staged inside the table folder, partitioned by day and
-    category.  Then every day, in order, is committed as its own batch whose part is
-    that day's staged folder; once ``max_parts`` parts accumulate they are compacted
-    into one (newest per key).  The list of days is calendar-sized; committed days are
-    skipped, so a restart resumes at the first unloaded day, rerunning a loaded day is
-    a no-op, and a failure leaves the last committed day readable.
+    """Load the UTC landing days of the feed that the store does not hold as they are now.
+
+    A day is known by its date and by which documents it has, so a day that gained documents
+    is loaded again; rows merge by newest version, so that repeats nothing.  All pending days
+    are parsed once, staged inside the table folder by day and category, and committed together
+    as one part.  A failure before that leaves the store as it was.  Once ``max_parts`` parts
+    have accumulated, the run compacts them into one.
     """
     from pyspark import StorageLevel
     from ..plans.catalog import cleanse_rows, run_concurrently
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{store.rstrip('/')}/products")
-    done = set(table.info()["batches"])
+    done, before = set(table.info()["batches"]), table.parts()
     staged_docs = feed.withColumn("batch", utc_text(F.col("landed_at"), "yyyy-MM-dd"))
-    days = sorted(r["batch"] for r in staged_docs.select("batch").distinct().collect())
-    pending_days = [d for d in days if d not in done]
+    content = F.sum(F.xxhash64("doc_id", "body").cast("decimal(38,0)"))
+    days = {f"{r[0]} {r[1]} {r[2]}": r[0] for r in  # a row per calendar day
+            staged_docs.groupBy("batch").agg(F.count("*"), content).collect()}
+    pending_days = sorted(day for batch, day in days.items() if batch not in done)
     if pending_days:
         attributes = declared_attribute_map(meta)
         pending = staged_docs.where(F.col("batch").isin(pending_days))
         e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        staged_name = f"_staged-{len(done):06d}-{pending_days[0]}"
+        staged_name = f"_staged-{uuid.uuid4().hex}"
         rows = cleanse_rows(e.drop("imgs", "reviews"), attributes).select(*STORE_COLUMNS, "batch")
         try:
             # Range partitioning on (day, category, id) keeps each task on a few folders
             # while a very large day or category is still split over several tasks.
             run_concurrently(
-                lambda: write_batch_ratings(e, store),
-                lambda: (rows.repartitionByRange("batch", "category", "id").write.mode("overwrite")
+                lambda: write_batch_ratings(e.where("isCategoryValid"), store),
+                lambda: (rows.repartitionByRange("batch", "category", "id").write
                          .partitionBy("batch", "category").parquet(f"{table.path}/{staged_name}")))
         finally:
             e.unpersist()
-        staged_days = table.children(staged_name)
-        parts = len(table.info()["parts"])
-        for day in pending_days:
-            part = f"{staged_name}/batch={day}" if f"batch={day}" in staged_days else None
-            table.add_part(part, batch=day)
-            parts += 1 if part else 0
-            if parts >= max_parts:
-                table.commit(merge_cleansed(None, table.read(schema=store_schema())), partition_by=("category",))
-                parts = 1
-    current = read_store(spark, store)
-    if publish_to and pending_days:
-        publish_category_tables(current, feed, meta, publish_to)
-    return current
+        table.add_part(staged_name, sorted(batch for batch in days if batch not in done),
+                       extra=seen_fields(table, pending))
+        if len(table.info()["parts"]) >= max_parts:
+            table.commit(merge_cleansed(None, table.read(schema=store_schema())), partition_by=("category",))
+    if publish_to:
+        publish_changes(spark, store, before, meta, publish_to)
+    return read_store(spark, store)
 
 
 def product_cleansing_incremental(spark: SparkSession, tables: str) -> DataFrame:
