@@ -154,16 +154,15 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> Toxi
               .select("doc_id", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)) == 0).alias("held")))
     # The sample has at most max_labels rows of three small columns.
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    counts = count_words(labelled.where("not held")).toPandas()
-    toxic, seen = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
-    words = counts[counts.slot >= 0]
-    toxic[words.slot], seen[words.slot] = words.toxic, words.seen
-    total = counts[counts.slot < 0]
-    rate = (float(total.toxic.sum()) + 1) / (float(total.seen.sum()) + 20)
+    counts = count_words(labelled.where("not held")).toArrow()  # at most a row per slot
+    slot, bad, every = (counts.column(c).to_numpy() for c in ("slot", "toxic", "seen"))
+    toxic, seen, total = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32), slot < 0
+    toxic[slot[~total]], seen[slot[~total]] = bad[~total], every[~total]
+    rate = (float(bad[total].sum()) + 1) / (float(every[total].sum()) + 20)
     model = ToxicityModel(toxic, seen, rate)
     found = toxicity(F.col("text"), share(spark, model))
-    rows = labelled.where("held").select("toxic", found.alias("f")).select("toxic", "f.words", "f.best").toPandas()
-    return calibrate(model, rows.best.to_numpy(float), rows.words.to_numpy(float), rows.toxic.to_numpy(float))
+    rows = labelled.where("held").select("toxic", found.alias("f")).select("toxic", "f.words", "f.best").toArrow()
+    return calibrate(model, *(rows.column(c).to_numpy().astype(float) for c in ("best", "words", "toxic")))
 
 
 def calibrate(model: ToxicityModel, best: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
