@@ -202,9 +202,9 @@ def train(docs: DataFrame, texts_per_language: int = 4000) -> LanguageModel:
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = (labelled.join(F.broadcast(share), "lang").where(draw < F.col("share"))  # a row per language
               .withColumn("held", F.pmod(F.xxhash64("text", F.lit("held")), F.lit(10)) == 0))
-    model = kneser_ney(count_grams(sample.where("not held")).toPandas())
+    model = kneser_ney(count_grams(sample.where("not held")).toArrow().to_pandas())
     found = sample.where("held").select("lang", language(F.col("text"), share_model(spark, model)).alias("f"))
-    rows = found.select("lang", "f.*").where("language <> 'und'").toPandas()
+    rows = found.select("lang", "f.*").where("language <> 'und'").toArrow().to_pandas()
     x = np.minimum(rows.gap.to_numpy(float), 10) * np.sqrt(rows.letters.to_numpy(float))
     right = (rows.lang == rows.language).to_numpy(float)
     # Two made-up cases, one right far apart and one wrong at no distance, keep the curve finite.
