@@ -98,7 +98,7 @@ def test_cleansing_job_layout(spark, data_dir, scratch):
                                          read_table(spark, d, "category_meta"), out)
     assert "Toys" in cats and "Home_Decor" in cats
     layout = {}
-    for r in catalog.table_columns(read_table(spark, d, "product_feed"), read_table(spark, d, "category_meta")).collect():
+    for r in catalog.table_columns(catalog.feed_keys(read_table(spark, d, "product_feed")), read_table(spark, d, "category_meta")).collect():
         layout.setdefault(r["category"], []).append((r["ordinal"], r["column_name"]))
     for cat in cats:
         table = catalog.read_current(VersionedTable(spark, catalog.category_folder(out, cat)), ("category", "id"),
