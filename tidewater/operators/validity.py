@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 MIN_SUPPORT = 5
 
 
@@ -27,17 +29,19 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def train_validity_model(labelled: DataFrame) -> dict[str, DataFrame]:
-    """Fit the lookup tables from entries with a non-null ``isCategoryValid``."""
-    f = _features(labelled).withColumn("_y", F.col("isCategoryValid").cast("double"))
-    by_pair = f.groupBy("_prefix", "category").agg(F.count(F.lit(1)).alias("_n"), F.avg("_y").alias("_rate"))
+    """Fit the lookup tables from entries with a non-null ``isCategoryValid``.  All follow from the
+    counts per (prefix, category), which are kept so that the entries are read once."""
+    ensure_checkpoint_dir(labelled.sparkSession)
+    pairs = (_features(labelled).groupBy("_prefix", "category")
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if("isCategoryValid").alias("_valid")).checkpoint())
     w = Window.partitionBy("_prefix").orderBy(F.desc("_n"), F.asc_nulls_last("category"))
-    dominant = (by_pair.where(F.col("category").isNotNull())
+    dominant = (pairs.where(F.col("category").isNotNull())
                 .withColumn("_r", F.row_number().over(w)).where("_r = 1")
                 .select("_prefix", F.col("category").alias("_dominant")))
-    coarse = (_cells(f, dominant).groupBy("_match", "_null")
-              .agg(F.count(F.lit(1)).alias("_cn"), F.avg("_y").alias("_crate")))
-    overall = f.agg(F.avg("_y").alias("_orate"))
-    return {"pairs": by_pair, "dominant": dominant, "coarse": coarse, "overall": overall}
+    rate = F.sum("_valid") / F.sum("_n")
+    coarse = _cells(pairs, dominant).groupBy("_match", "_null").agg(F.sum("_n").alias("_cn"), rate.alias("_crate"))
+    return {"pairs": pairs.withColumn("_rate", F.col("_valid") / F.col("_n")), "dominant": dominant,
+            "coarse": coarse, "overall": pairs.agg(rate.alias("_orate"))}
 
 
 def _cells(f: DataFrame, dominant: DataFrame) -> DataFrame:
@@ -61,6 +65,7 @@ def predict_validity(df: DataFrame, model: dict[str, DataFrame], column: str = "
 
 
 def fill_validity(df: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    """Entries with a null ``isCategoryValid`` filled by the model's prediction."""
-    scored = predict_validity(df, model, "_predicted")
-    return scored.withColumn("isCategoryValid", F.coalesce("isCategoryValid", "_predicted")).drop("_predicted")
+    """Entries with a null ``isCategoryValid`` filled by the model's prediction; adds ``predicted``
+    and ``was_filled``."""
+    scored = predict_validity(df, model).withColumn("was_filled", F.col("isCategoryValid").isNull())
+    return scored.withColumn("isCategoryValid", F.coalesce("isCategoryValid", "predicted"))

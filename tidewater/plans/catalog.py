@@ -446,3 +446,62 @@ def category_new_products(spark: SparkSession, tables: str, category: str = "Bea
     stored, incoming = split_sides(entries(spark, tables, REPLACE_FIELDS))
     _, fresh = category_cdc_replace_job(stored, incoming, category)
     return fresh.select(*REPLACE_FIELDS)
+
+
+def category_cdc_merge_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews that the category merge appends: the stored side as load 1, the incoming side as load 2."""
+    store = scratch_path(spark, "cdc-ratings")
+    for load, side in enumerate(split_sides(entries(spark, tables, ("id", "reviews"))), start=1):
+        write_batch_ratings(side.withColumn("batch", F.lit(load)), store)
+    schema = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("batch", T.IntegerType())])
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(f"{store}/ratings")
+    return rows.select(F.col("batch").alias("load"), *REVIEW_COLUMNS)
+
+
+def product_entry_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What cleansing makes of every entry: ``invalid``, ``undeclared``, ``superseded`` by a newer
+    entry of its key (named beside it) or ``current``."""
+    e = entries(spark, tables, ("category", "id", VERSION, "isCategoryValid"))
+    # The declared categories come from one configuration document.
+    declared = [r["category"] for r in declared_categories(read_table(spark, tables, META)).collect()]
+    dropped = (F.when(~F.coalesce("isCategoryValid", F.lit(False)), "invalid")
+               .when(~F.coalesce(F.col("category").isin(declared), F.lit(False)), "undeclared"))
+    e = e.withColumn("_dropped", dropped)
+    newest_entry = F.max(F.struct(VERSION, "landed_at", "doc_id", "pos"))
+    winners = e.where(F.col("_dropped").isNull()).groupBy(
+        F.col("category").alias("_category"), F.col("id").alias("_id")).agg(newest_entry.alias("_newest"))
+    same_key = (F.col("_dropped").isNull() & (F.col("category") == F.col("_category"))
+                & F.col("id").eqNullSafe(F.col("_id")))
+    is_current = (F.col("doc_id") == F.col("_newest.doc_id")) & (F.col("pos") == F.col("_newest.pos"))
+    outcome = F.coalesce("_dropped", F.when(is_current, "current").otherwise("superseded"))
+    replaced = outcome == "superseded"
+    return e.join(winners, same_key, "left").select(
+        "doc_id", "pos", "category", "id", outcome.alias("outcome"),
+        F.when(replaced, F.col("_newest.doc_id")).alias("current_doc_id"),
+        F.when(replaced, F.col("_newest.pos")).alias("current_pos"))
+
+
+def table_profile(rows: DataFrame, category: str) -> DataFrame:
+    """Per column of a category table: its values, the filled ones and the different ones.  Values are
+    counted first, so a frequent one shrinks before it is shuffled."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in rows.columns])).alias("_cell")
+    counts = rows.select(cells).groupBy("_cell.column_name", "_cell.value").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy("column_name").agg(
+        F.sum("_n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))).alias("filled"),
+        F.count("value").alias("distinct_values")).withColumn("category", F.lit(category))
+
+
+def product_cleansing_category_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns and contents of every table that the cleansing job writes, each read back by itself."""
+    out = scratch_path(spark, "cleansing-tables")
+    categories = product_cleansing_job(spark, read_table(spark, tables, FEED), read_table(spark, tables, META), out)
+    stored = {c: read_current(VersionedTable(spark, category_folder(out, c)), PRODUCT_KEY, VERSION) for c in categories}
+    layout = [(c, name, k, rows.schema[name].dataType.simpleString())
+              for c, rows in stored.items() for k, name in enumerate(sorted(rows.columns), start=1)]
+    columns = spark.createDataFrame(layout, "category string, column_name string, ordinal int, column_type string")
+    if not stored:
+        return columns.select("*", *[F.lit(0).cast("bigint").alias(c) for c in ("row_count", "filled", "distinct_values")])
+    profile = cdc.union_batches(*[table_profile(rows, c) for c, rows in stored.items()])
+    return columns.join(profile, ["category", "column_name"], "left").select(
+        *columns.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "filled", "distinct_values")])

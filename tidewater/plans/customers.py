@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cdc
@@ -258,9 +258,45 @@ def customer_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_csv_inferred(spark: SparkSession, tables: str) -> DataFrame:
-    """Customer records with column types inferred from the text, as a CSV read with
-    ``inferSchema`` does: a column becomes int, bigint, double or boolean when every
-    non-null value parses as one, otherwise it stays text."""
-    from ..functions.infer import infer_types
-    recs = customer_records(read_table(spark, tables, FILES)).select(*CUSTOMER_COLUMNS)
-    return infer_types(recs, CUSTOMER_COLUMNS)
+    """Customer records exported as CSV with a header and read back with inferred column types."""
+    from ..session import scratch_path
+    from ..sinks.files import write_csv
+    from ..sources.files import scan_csv_inferred
+    out = scratch_path(spark, "customer-csv")
+    write_csv(customer_records(read_table(spark, tables, FILES)).select(*CUSTOMER_COLUMNS), out)
+    return scan_csv_inferred(spark, out)
+
+
+# A whole number with an optional sign and outer spaces.
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
+
+
+def plain_number(text):
+    """A whole number's text without plus sign, leading zeros and outer spaces."""
+    short = F.regexp_replace(F.trim(text), r"^\+?(-?)0*([0-9]+)\z", "$1$2")
+    return F.when(short == "-0", F.lit("0")).otherwise(short)
+
+
+def customer_key_check_inferred(spark: SparkSession, tables: str) -> DataFrame:
+    """The key check on files read with inferred types: in each file, a column whose values are all
+    whole numbers is read as numbers, which costs ids their leading zeros."""
+    recs = customer_records(read_table(spark, tables, FILES))
+    types = recs.groupBy("file_id").agg(*[
+        F.bool_and(F.coalesce(F.col(c).rlike(WHOLE_NUMBER), F.lit(True))).alias(f"_numeric_{c}") for c in CUSTOMER_COLUMNS])
+    typed = recs.join(types, "file_id").select("file_id", "line_no", *[
+        F.when(F.col(f"_numeric_{c}"), plain_number(F.col(c))).otherwise(F.col(c)).alias(c) for c in CUSTOMER_COLUMNS])
+    return flag_required(typed, ("customer_id", "customer_name"))
+
+
+def customer_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every period in which a customer's record held the same values, from the landing of the file
+    that brought them to the landing of the file that changed them (null while they still hold)."""
+    recs = customer_records(read_table(spark, tables, FILES))
+    per_file = cdc.latest_per_key(recs, ["customer_id", "file_id"], [F.col("line_no").desc()])
+    # One row per customer and file is left, so a customer's window grows with the files only.
+    files = Window.partitionBy("customer_id").orderBy(*FILE_ORDER)
+    values = F.struct(*CUSTOMER_VALUES)
+    before = F.lag(values).over(files)
+    started = per_file.withColumn("_starts", before.isNull() | ~values.eqNullSafe(before)).where("_starts")
+    return started.select(*CUSTOMER_COLUMNS, "file_id", F.col("landed_at").alias("valid_from"),
+                          F.lead("landed_at").over(files).alias("valid_to"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.utc import parse_utc
@@ -214,3 +214,47 @@ def late_product_entries(spark: SparkSession, tables: str) -> DataFrame:
     late = e.withColumn("_lag", lag_us).where(F.col("_lag") > F.lit(24 * 3600 * 1_000_000))
     return late.select("doc_id", "pos", "id", VERSION, "landed_at",
                        (F.col("_lag") / F.lit(3600 * 1_000_000.0)).alias("lag_hours"))
+
+
+def price_periods(versions: DataFrame) -> DataFrame:
+    """Unbroken runs of equal price per id, from one row per (id, version) with its price.
+
+    One product may have a large share of all versions, so its versions are compared day by day, and
+    only one row per day is carried across days: the price it ends with and the last period it starts.
+    """
+    day = ["id", "_day"]
+    rows = versions.withColumn("_day", F.substring(VERSION, 1, 10))
+    by_day, in_day = Window.partitionBy("id").orderBy("_day"), Window.partitionBy(*day).orderBy(VERSION)
+    closing = rows.groupBy(*day).agg(F.max_by("price", VERSION).alias("_close"))
+    opening = closing.select(*day, F.lag("_close").over(by_day).alias("_open"))
+    rows = rows.join(opening, day).withColumn("_before", F.coalesce(F.lag("price").over(in_day), "_open"))
+    starts = F.when(F.col("_before").isNull() | (F.col("_before") != F.col("price")), F.col(VERSION))
+    rows = rows.withColumn("_start", starts)
+    last_starts = rows.groupBy(*day).agg(F.max("_start").alias("_last"))
+    running = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_starts.select(*day, F.last("_last", ignorenulls=True).over(running).alias("_carried"))
+    rows = rows.join(carried, day).withColumn("first_version", F.coalesce(
+        F.last("_start", ignorenulls=True).over(in_day), "_carried"))
+    return rows.groupBy("id", "first_version").agg(
+        F.max(VERSION).alias("last_version"), F.min("price").alias("price"),
+        F.max(F.when(F.col("_start").isNotNull(), F.col("_before"))).alias("previous_price"),
+        F.count(F.lit(1)).alias("versions"))
+
+
+def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each price of a product with the first and last version that had it and the price before."""
+    e = entries(spark, tables, ("id", VERSION, "price"), distinct_documents=False).dropna(subset=["id", VERSION, "price"])
+    versions = e.groupBy("id", VERSION).agg(F.max_by("price", F.struct(*LANDING_ORDER)).alias("price"))
+    return price_periods(versions).select("id", "first_version", "last_version", "price", "previous_price", "versions")
+
+
+def product_review_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of different reviews per product over its valid entries, and their mean rating.  Versions
+    repeat their reviews, so equal ones count once; a digest stands for the text in the shuffle."""
+    e = entries(spark, tables, ("id", "isCategoryValid", "reviews"), distinct_documents=False)
+    reviews = (e.where("isCategoryValid").select("id", F.explode("reviews").alias("_review"))
+               .where(F.col("_review").isNotNull()))
+    rating = F.when(F.col("_review.rating").rlike(r"^[0-9]+\z"), F.col("_review.rating").cast("double"))
+    different = reviews.select("id", F.sha2(F.to_json("_review"), 256).alias("_digest"), rating.alias("_rating")).distinct()
+    return different.groupBy("id").agg(F.count(F.lit(1)).alias("reviews"), F.count("_rating").alias("rated"),
+                                       F.avg("_rating").alias("avg_rating"))

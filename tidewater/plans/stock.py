@@ -87,3 +87,15 @@ def stock_files_stream_append(spark: SparkSession, tables: str) -> DataFrame:
     out = stock_stream_append(spark, tables, scratch_path(spark, "stock-stream"),
                               scratch_path(spark, "stock-stream-checkpoint"), file_glob=f"{FILES}.parquet")
     return out.select(*STOCK_COLUMNS)
+
+
+def stock_on_hand(spark: SparkSession, tables: str) -> DataFrame:
+    """Stock per article and warehouse: the sum of all movements with a readable quantity, and how
+    many movements have one or lack it.  Warehouse codes are compared in upper case without blanks."""
+    rows = stock_rows(read_table(spark, tables, FILES))
+    quantity = F.when(F.col("qty").rlike(r"^-?[0-9]+\z"), F.col("qty").try_cast("bigint"))
+    warehouse = F.nullif(F.upper(F.trim("warehouse")), F.lit(""))
+    return (rows.select("sku", warehouse.alias("warehouse"), quantity.alias("_quantity"))
+            .groupBy("sku", "warehouse")
+            .agg(F.coalesce(F.sum("_quantity"), F.lit(0)).cast("bigint").alias("on_hand"),
+                 F.count("_quantity").alias("movements"), F.count_if(F.col("_quantity").isNull()).alias("unreadable")))

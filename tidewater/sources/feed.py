@@ -98,6 +98,26 @@ def parse_products(body: Column, element: T.DataType) -> Column:
     return F.coalesce(env["lower"], env["upper"], fallback)
 
 
+# Repeated document ids up to this number (some tens of MB as a hash table) are broadcast.
+BROADCAST_IDS = 1_000_000
+
+
+def drop_copies(feed: DataFrame) -> DataFrame:
+    """The feed with each landed document once; copies of a document are equal rows.
+
+    Only document ids are shuffled to find the few that repeat; the other documents pass
+    through untouched.  Should more ids repeat than may be broadcast, all rows are compared.
+    """
+    repeated = feed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select("doc_id")
+    found = repeated.count()
+    if found == 0:
+        return feed
+    if found > BROADCAST_IDS:
+        return feed.distinct()
+    ids = F.broadcast(repeated)
+    return feed.join(ids, "doc_id", "left_anti").unionByName(feed.join(ids, "doc_id", "left_semi").distinct())
+
+
 def feed_entries(feed: DataFrame, fields: Sequence[str] | None = None,
                  distinct_documents: bool = True,
                  document_columns: Sequence[str] = ("doc_id", "landed_at")) -> DataFrame:
@@ -107,25 +127,16 @@ def feed_entries(feed: DataFrame, fields: Sequence[str] | None = None,
     Landed copies of a document share its ``doc_id``; with ``distinct_documents``
     each (doc_id, pos) appears once.  Jobs whose result cannot change when an
     identical entry appears twice (a maximum, a newest-per-key with a total order)
-    pass ``distinct_documents=False`` and skip that shuffle.
+    pass ``distinct_documents=False`` and skip the search for copies.
     """
     element = product_struct(fields)
-    nested = any(isinstance(f.dataType, T.ArrayType) for f in element.fields)
     source = feed.select(*document_columns, "body")
-    if distinct_documents and nested:
-        # With the array fields requested, each entry is about as large as its document,
-        # so copies are removed before parsing by hashing the body text once.
-        source = source.distinct()
+    if distinct_documents:
+        source = drop_copies(source)
     docs = source.select(*document_columns, parse_products(F.col("body"), element).alias("_products"))
     exploded = (docs.select(*document_columns, F.posexplode("_products").alias("pos", "_entry"))
                 .where(F.col("_entry").isNotNull()))
-    entries = exploded.select(*document_columns, "pos", *[F.col("_entry")[f.name].alias(f.name) for f in element.fields])
-    if distinct_documents and not nested:
-        # Copies of a document are identical rows, so a plain DISTINCT over the few parsed
-        # columns equals keeping one row per (doc_id, pos); it plans a hash aggregation
-        # with map-side partial de-duplication instead of a sort-based ``first()``.
-        entries = entries.distinct()
-    return entries
+    return exploded.select(*document_columns, "pos", *[F.col("_entry")[f.name].alias(f.name) for f in element.fields])
 
 
 def entry_key_maps(feed: DataFrame, distinct_documents: bool = True,
@@ -134,14 +145,12 @@ def entry_key_maps(feed: DataFrame, distinct_documents: bool = True,
     the entry (exact case) to its raw value (null for a JSON null).  Used to see which
     keys an entry carries, which a fixed-schema parse cannot tell from null values."""
     element = T.MapType(T.StringType(), T.StringType())
-    docs = feed.select(*document_columns, parse_products(F.col("body"), element).alias("_products"))
-    exploded = (docs.select(*document_columns, F.posexplode("_products").alias("pos", "fields"))
-                .where(F.col("fields").isNotNull()))
+    source = feed.select(*document_columns, "body")
     if distinct_documents:
-        exploded = exploded.select(*document_columns, "pos", F.map_entries("fields").alias("_kv"))
-        exploded = exploded.distinct().select(
-            *document_columns, "pos", F.map_from_entries("_kv").alias("fields"))
-    return exploded
+        source = drop_copies(source)
+    docs = source.select(*document_columns, parse_products(F.col("body"), element).alias("_products"))
+    return (docs.select(*document_columns, F.posexplode("_products").alias("pos", "fields"))
+            .where(F.col("fields").isNotNull()))
 
 
 def document_status(feed: DataFrame) -> DataFrame:
