@@ -35,10 +35,10 @@ def _slots(word: bytes) -> tuple[int, int, int]:
 
 @dataclass
 class ToxicityModel:
-    toxic: np.ndarray           # by slot: occurrences in toxic training texts
-    seen: np.ndarray            # by slot: occurrences in all training texts
-    rate: float                 # share of training words that stand in toxic texts
-    prior: float = 10.0         # weight of a stem's rate, in occurrences
+    toxic: np.ndarray           # by slot: toxic training texts with the word
+    seen: np.ndarray            # by slot: all training texts with the word
+    rate: float                 # share of toxic texts, summed over all words
+    prior: float = 10.0         # weight of a stem's rate, in texts
     drift: float = 2.0          # what each word costs a passage
     mode: float = 0.0           # extreme-value fit of the best passage in clean texts
     scale: float = 1.0
@@ -121,12 +121,13 @@ def share(spark: SparkSession, model: ToxicityModel):
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """Occurrences by slot in texts labelled toxic and in all; slot -1 has the totals."""
+    """Texts by slot, those labelled toxic and all; slot -1 has the totals over all words.  A word
+    counts once per text, so one that a single text repeats weighs no more than that text."""
     def count(batches):
         for batch in batches:
             words = (Counter(), Counter())
             for text, toxic in zip(batch.column(0), batch.column(1)):
-                words[toxic.as_py()].update(letter_words(text.as_py()))
+                words[toxic.as_py()].update(set(letter_words(text.as_py())))
             by_label = []
             for counter in words:
                 slots = np.array([_slots(w) for w in counter], np.int64).reshape(-1, 3)
