@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cdc
 from tidewater.operators.ordering import number_rows
+from tidewater.plans.catalog import merge_loads
 
 SCHEMA = "k string, v string, t long, x string"
 
@@ -70,13 +71,13 @@ def test_upsert_replace_and_new_keys(spark):
     assert rows(cdc.new_keys(incoming, stored, ["k"]), "x") == [("incoming-null",)]
 
 
-def test_merge_outer_latest(spark):
-    stored = spark.createDataFrame([("a", "2", 0, "stored-newer"), ("b", "1", 0, "stored-b"),
-                                    (None, "1", 0, "stored-null")], SCHEMA)
-    incoming = spark.createDataFrame([("a", "1", 1, "incoming-older"), ("b", "1", 1, "incoming-tie"),
-                                      (None, "9", 1, "incoming-null")], SCHEMA)
-    got = cdc.merge_outer_latest(stored, incoming, ["k"], "v", ["t"])
-    assert rows(got, "x") == sorted([("stored-newer",), ("incoming-tie",), ("stored-null",), ("incoming-null",)])
+def test_merged_loads_keep_the_newest_row(spark):
+    loads = spark.createDataFrame(
+        [("c", "a", "2", 1, "stored-newer"), ("c", "b", "1", 1, "stored-b"), (None, "a", "1", 1, "stored-null"),
+         ("c", "a", "1", 2, "incoming-older"), ("c", "b", "1", 2, "incoming-tie"), (None, "a", "9", 2, "incoming-null")],
+        "category string, id string, ProcessedTimestamp string, load_seq int, x string")
+    assert rows(merge_loads(loads), "x") == sorted(
+        [("stored-newer",), ("incoming-tie",), ("stored-null",), ("incoming-null",)])
 
 
 def test_outer_align_sides(spark):
@@ -95,22 +96,6 @@ def test_number_rows_matches_python_sort(spark):
     assert [(r["a"], r["b"]) for r in got] == want
 
 
-def test_join_latest_equals_latest_with_ties(spark):
-    df = spark.createDataFrame([("a", "2", 1, "p"), ("a", "2", 2, "q"), ("a", "1", 3, "r"),
-                                ("b", None, 1, "s"), ("c", "3", 1, "u")], SCHEMA)
-    latest = cdc.max_version_per_key(df, ["k"], "v")
-    joined = cdc.join_latest(df, latest, ["k"], "v")
-    assert joined.columns == df.columns
-    assert rows(joined, "k", "x") == rows(cdc.latest_with_ties(df, ["k"], "v"), "k", "x")
-
-
-def test_sort_by_recency(spark):
-    df = spark.createDataFrame([("m2", "1", 1, "a"), ("m10", "2", 1, "b"), ("m10", None, 1, "c"),
-                                (None, "1", 1, "d"), ("m10", "3", 1, "e")], SCHEMA)
-    got = [r["x"] for r in cdc.sort_by_recency(df, ["k"], "v", ["t"]).collect()]
-    assert got == ["d", "e", "b", "c", "a"]
-
-
 def test_create_or_upsert_parts_follow_load_order(spark, scratch):
     from tidewater.plans.catalog import create_or_upsert, read_current
     from tidewater.sinks.versioned import VersionedTable

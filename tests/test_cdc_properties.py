@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.operators import cdc
+from tidewater.plans.catalog import merge_loads
 
 KEYS = st.sampled_from(["a", "b", "c", None])
 VERSIONS = st.sampled_from(["1", "2", "3", None])
@@ -53,14 +54,18 @@ def test_upsert_latest_is_newest_over_both_and_idempotent(spark, stored, incomin
 
 @settings(max_examples=15, deadline=None)
 @given(ROWS, ROWS)
-def test_merge_outer_equals_upsert_for_non_null_keys(spark, stored, incoming):
+def test_merged_loads_equal_upsert_for_non_null_keys(spark, stored, incoming):
     s, i = frame(spark, stored), frame(spark, incoming, offset=100)
-    merged = cdc.merge_outer_latest(s, i, ["k"], "v", ["t"])
-    upserted = cdc.upsert_latest(cdc.latest_per_key(s, ["k"], cdc.newest_first("v", ["t"])), i, ["k"], "v", ["t"])
+    s, i = (cdc.latest_per_key(side, ["k"], cdc.newest_first("v", ["t"])) for side in (s, i))
+    loads = s.withColumn("load_seq", F.lit(1)).union(i.withColumn("load_seq", F.lit(2)))
+    named = loads.select(F.lit("c").alias("category"), F.col("k").alias("id"), F.col("v").alias("ProcessedTimestamp"),
+                         "t", "load_seq")
+    merged = merge_loads(named).select(F.col("id").alias("k"), F.col("ProcessedTimestamp").alias("v"), "t")
+    upserted = cdc.upsert_latest(s, i, ["k"], "v", ["t"])
     assert collect(merged.where(F.col("k").isNotNull())) == collect(upserted.where(F.col("k").isNotNull()))
-    # Null keys never match across sides: one newest row per side that has any.
-    null_sides = {side for side, rows in (("s", stored), ("i", incoming)) if any(k is None for k, _ in rows)}
-    assert merged.where(F.col("k").isNull()).count() == len(null_sides)
+    # Null keys never match across loads: one newest row per load that has any.
+    null_loads = {load for load, rows in ((1, stored), (2, incoming)) if any(k is None for k, _ in rows)}
+    assert merged.where(F.col("k").isNull()).count() == len(null_loads)
 
 
 @settings(max_examples=15, deadline=None)

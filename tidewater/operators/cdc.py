@@ -53,19 +53,6 @@ def high_water_mark(df: DataFrame, column: str, alias: str = "high_water_mark")
     return df.agg(F.max(column).alias(alias))
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def join_latest(df: DataFrame, latest: DataFrame, keys: Sequence[str], version: str,
-                latest_version: str = "latest_timestamp") -> DataFrame:
-    """Rows of ``df`` whose version equals their key's maximum in ``latest`` (the result of
-    ``max_version_per_key``); ties all kept.  A left-semi join: ``latest`` has one row
-    per key, so no row of ``df`` is repeated and no right-hand column is added."""
-    cond = reduce(lambda a, b: a & b, [df[k] == latest[k] for k in keys]) & (df[version] == latest[latest_version])
-    return df.join(latest, cond, "left_semi")
-
-
 def flag_latest(df: DataFrame, keys: Sequence[str], version: str, flag: str = "latest") -> DataFrame:
     """Add ``flag``: true when the row's version equals its key's greatest version, false
     when smaller, null when the row's version is null.  Null key parts form one group.
@@ -81,14 +68,6 @@ def flag_latest(df: DataFrame, keys: Sequence[str], version: str, flag: str = "l
         "_max_version", *[f"_k_{k}" for k in keys])
 
 
-def sort_by_recency(df: DataFrame, keys: Sequence[str], version: str,
-                    tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Sort by key ascending (nulls first, text in code-point order) and newest version
-    first (nulls last), then each tie-break column descending.  A range-partitioned
-    global sort; use ``ordering.number_rows`` to also number the rows."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *newest_first(version, tiebreak))
-
-
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns missing on one side are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
@@ -136,32 +115,3 @@ def outer_align(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
             .when(F.col(stored_alias).isNotNull(), F.lit("stored")).otherwise(F.lit("incoming")))
     return joined.select(*[F.coalesce(F.col(f"_s_{k}"), F.col(f"_i_{k}")).alias(k) for k in keys],
                          side.alias("side"), stored_alias, incoming_alias)
-
-
-def merge_outer_latest(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str,
-                       tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Align both sides by key and keep the newer side's whole row (incoming on equal
-    versions, null version oldest).  Each side is first reduced to its newest row per
-    key.  A key with a null part never matches across sides, so both rows stay."""
-    order = newest_first(version, tiebreak)
-    stored = latest_per_key(existing, keys, order)
-    fresh = latest_per_key(incoming, keys, order)
-    has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    sides = union_batches(stored.withColumn("_side", F.lit(0)), fresh.withColumn("_side", F.lit(1)))
-    # Rows whose key has a null part are kept apart per side, so they never meet the other side.
-    sides = sides.withColumn("_apart", F.when(has_null, F.col("_side")))
-    winner = latest_per_key(sides, [*keys, "_apart"],
-                            [F.col(version).desc_nulls_last(), F.col("_side").desc()])
-    return winner.drop("_side", "_apart")
-
-
-def stamp_load_time(df: DataFrame, now=None, column: str = "effective_date") -> DataFrame:
-    """Give every row the same load timestamp (``now`` or the query's current time)."""
-    return df.withColumn(column, F.lit(now).cast("timestamp") if now is not None else F.current_timestamp())
-
-
-def next_load_date(mark: Column) -> Column:
-    """Midnight (UTC) of the day after ``mark``: the effective date of the load after one
-    stamped ``mark``."""
-    from ..functions.utc import utc_midnight_plus
-    return utc_midnight_plus(mark, 1)

@@ -1,65 +1,16 @@
-"""Row and column clean-up operators used by the cleansing and split jobs."""
+"""Flags for incomplete rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Remove columns; names that do not exist are ignored."""
-    return df.drop(*names)
-
-
-def filter_valid(df: DataFrame, flag: str = "isCategoryValid") -> DataFrame:
-    """Keep rows whose flag is true; false and null are dropped."""
-    return df.where(F.col(flag))
-
-
-def filter_category(df: DataFrame, value: str, by: str = "category") -> DataFrame:
-    """Exact, case-sensitive equality filter (a null value matches nothing)."""
-    return df.where(F.col(by) == F.lit(value))
-
-
-def fill_default(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls with defaults; a missing column is added holding the default, and
-    the default's type is enforced (``popular`` read as text still becomes boolean)."""
-    out = df
-    for name, value in defaults.items():
-        lit = F.lit(value)
-        if name in df.columns:
-            out = out.withColumn(name, F.coalesce(F.col(name).try_cast(_type_of(value)), lit))
-        else:
-            out = out.withColumn(name, lit)
-    return out
-
-
-def _type_of(value) -> str:
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "bigint"
-    if isinstance(value, float):
-        return "double"
-    return "string"
-
-
 def flag_required(df: DataFrame, columns: Sequence[str], flag: str = "isPkeyDataExist") -> DataFrame:
     """Add a never-null flag: true when every listed column is non-null (blank counts as present)."""
     present = F.lit(True)
     for c in columns:
         present = present & F.col(c).isNotNull()
     return df.withColumn(flag, present)
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column, null included (partially aggregated before the shuffle)."""
-    return df.select(column).distinct()
-
-
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One arbitrary row per key (null keys form one group).  Use ``cdc.latest_per_key``
-    when the surviving row matters."""
-    return df.dropDuplicates(list(keys))

@@ -23,7 +23,7 @@ from ..session import read_table, scratch_path
 from ..sinks.files import (CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EXACT_SUFFIX, restore_exact, with_exact_copy,
                            write_by_category, write_csv)
 from ..sinks.versioned import VersionedTable
-from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, entry_key_maps, feed_entries, product_struct
+from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, drop_copies, entry_key_maps, feed_entries, product_struct
 from ..sources.metadata import declared_attributes, declared_categories
 from .products import FEED, META, PRODUCT_KEY, VERSION, current, entries, newest, split_sides
 
@@ -99,8 +99,9 @@ def feed_keys(feed: DataFrame) -> DataFrame:
 
 
 def table_columns(keys: DataFrame, meta: DataFrame) -> DataFrame:
-    """``keys`` holds the keys seen in entries (``feed_keys``).  Per declared category: its table's columns - declared attributes plus the fixed
-    columns that occur as a key in some entry - with their 1-based code-point rank."""
+    """Per declared category: its table's columns - declared attributes plus the fixed
+    columns that occur as a key in some entry (``keys``, from ``feed_keys``) - with their
+    1-based code-point rank."""
     from pyspark.sql import Window
     allowed = (declared_categories(meta)
                .select("category", F.explode(F.array(*[F.lit(c) for c in FIXED_COLUMNS])).alias("column_name"))
@@ -144,43 +145,17 @@ def read_category_tables(spark: SparkSession, root: str, categories: Sequence[st
     return out.select(*CLEANSED_COLUMNS)
 
 
-def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame, output: str,
-                          parallel_writes: int = 4) -> list[str]:
+def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame, output: str) -> list[str]:
     """Cleansing job: write the ratings of all valid entries as CSV, then create or upsert
     one table per declared category.  Returns the declared categories.
 
-    The feed is parsed once (persisted, spilling to disk when large) for both the
-    ratings and the category tables.  Independent Spark jobs - the ratings write, the
-    column-layout scan and the per-category upserts - are submitted concurrently
-    from a small thread pool so they share the cluster instead of running in turn.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    from pyspark import StorageLevel
-    e = feed_entries(feed, ALL_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    cleansed = None
-    try:
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            ratings_done = pool.submit(write_csv, ratings(e.where(F.col("isCategoryValid"))),
-                                       f"{output.rstrip('/')}/ratings")
-            # One row per (category, column) and one per category: metadata-sized results.
-            layout_rows = pool.submit(lambda: table_columns(feed_keys(feed), meta).collect())
-            categories = [r["category"] for r in declared_categories(meta).collect()]
-            cleansed = cleanse(e.drop("imgs", "reviews"), declared_attribute_map(meta)).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            layout = layout_rows.result()
-
-            def load(cat: str) -> None:
-                cols = [r["column_name"] for r in sorted((r for r in layout if r["category"] == cat),
-                                                         key=lambda r: r["ordinal"])]
-                rows = cleansed.where(F.col("category") == cat).select(*(cols or ["category", "id"]))
-                create_or_upsert(rows, category_folder(output, cat), PRODUCT_KEY, VERSION)
-
-            for done in [pool.submit(load, cat) for cat in categories] + [ratings_done]:
-                done.result()
-    finally:
-        e.unpersist()
-        if cleansed is not None:
-            cleansed.unpersist()
+    Both outputs are written at the same time, and each parses only the product fields it needs."""
+    reviewed = feed_entries(feed, ("id", "isCategoryValid", "reviews")).where(F.col("isCategoryValid"))
+    # Copies of a document tie on every sort column, so the newest row is the same without a search for them.
+    cleansed = cleanse(feed_entries(feed, FLAT_FIELDS, distinct_documents=False), declared_attribute_map(meta))
+    _, categories = run_concurrently(
+        lambda: write_csv(ratings(reviewed), f"{output.rstrip('/')}/ratings"),
+        lambda: publish_category_tables(cleansed, feed_keys(feed), meta, output))
     return categories
 
 
@@ -192,20 +167,30 @@ def publish_category_tables(current_rows: DataFrame, keys: DataFrame, meta: Data
                             parallel_writes: int = 4) -> list[str]:
     """Write current cleansed rows into one table per declared category under
     ``output/products/``, each holding only its declared attributes plus the fixed
-    columns among ``keys``, those seen in entries (the cleansing job's layout), upserting into tables that
-    exist.  Returns the declared categories."""
+    columns among ``keys``, those seen in entries, upserting into tables that
+    exist.  Returns the declared categories.
+
+    The rows are computed once and staged in a folder per category, so each table reads its own."""
     from concurrent.futures import ThreadPoolExecutor
-    layout = table_columns(keys, meta).collect()   # metadata-sized
+    spark = current_rows.sparkSession
     categories = [r["category"] for r in declared_categories(meta).collect()]
-
-    def load(cat: str) -> None:
+    if not categories:
+        return []
+    folder = scratch_path(spark, "cleansed")
+    place = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("category")).cast("int")
+    staged = current_rows.withColumn("_table", place)
+    _, layout = run_concurrently(lambda: staged.write.partitionBy("_table").parquet(folder),
+                                 lambda: table_columns(keys, meta).collect())   # metadata-sized
+    staged = spark.read.schema(staged.schema).parquet(folder)
+
+    def load(place: int, cat: str) -> None:
         cols = [r["column_name"] for r in sorted((r for r in layout if r["category"] == cat),
                                                  key=lambda r: r["ordinal"])]
-        rows = current_rows.where(F.col("category") == cat).select(*(cols or ["category", "id"]))
+        rows = staged.where(F.col("_table") == place).select(*(cols or ["category", "id"]))
         create_or_upsert(rows, category_folder(output, cat), PRODUCT_KEY, VERSION)
 
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        for done in [pool.submit(load, cat) for cat in categories]:
+        for done in [pool.submit(load, i, cat) for i, cat in enumerate(categories, start=1)]:
             done.result()
     return categories
 
@@ -299,17 +284,14 @@ def run_concurrently(*jobs):
 def category_split_job(feed: DataFrame, output: str) -> None:
     """Category split: the ratings of every entry as CSV, and every entry (no validity
     filter, no de-duplication) as JSON lines per exact category value, replacing only
-    the categories present in this run; null categories keep their own folder.  The
-    feed is parsed once for both outputs."""
-    from pyspark import StorageLevel
-    e = feed_entries(feed, ALL_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_concurrently(
-            lambda: write_csv(ratings(e), f"{output.rstrip('/')}/ratings"),
-            lambda: write_by_category(e.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories",
-                                      spread=("id", "ProcessedTimestamp")))
-    finally:
-        e.unpersist()
+    the categories present in this run; null categories keep their own folder.  Each
+    output parses only the product fields it needs."""
+    documents = drop_copies(feed)
+    run_concurrently(
+        lambda: write_csv(ratings(feed_entries(documents, ("id", "reviews"), distinct_documents=False)),
+                          f"{output.rstrip('/')}/ratings"),
+        lambda: write_by_category(feed_entries(documents, FLAT_FIELDS, distinct_documents=False).select(*FLAT_FIELDS),
+                                  f"{output.rstrip('/')}/categories", spread=("id", "ProcessedTimestamp")))
 
 
 def flat_schema() -> T.StructType:

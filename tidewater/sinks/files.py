@@ -35,11 +35,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def append_csv(df: DataFrame, path: str) -> None:
-    """Add CSV files with a header to a folder; nothing is de-duplicated."""
-    write_csv(df, path, mode="append")
-
-
 # Timestamps in JSON text keep their microseconds.
 JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

@@ -55,11 +55,6 @@ def scan_csv_headerless(spark: SparkSession, paths, names: Sequence[str] | None
     return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
-def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """The current contents of a table stored at a path."""
-    return _reader(spark, schema).format(fmt).load(path)
-
-
 def register_catalog_table(spark: SparkSession, database: str, table: str, path: str,
                            fmt: str = "parquet") -> str:
     """Register files at ``path`` as an external catalog table (names use underscores).
@@ -74,11 +69,3 @@ def register_catalog_table(spark: SparkSession, database: str, table: str, path:
 def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A registered table, with the catalog's schema."""
     return spark.table(f"`{database}`.`{table}`")
-
-
-def scan_items(spark: SparkSession, source: str, schema=None) -> DataFrame:
-    """Full scan of exported key-value items: a catalog table name (``db.table``) or a
-    folder of JSON lines.  Attributes an item lacks are null."""
-    if spark.catalog.tableExists(source):
-        return spark.table(source)
-    return _reader(spark, schema).json(source)

@@ -25,13 +25,14 @@ from ..functions.utc import utc_text
 from ..operators import cdc
 from ..session import read_table, scratch_path
 from ..sinks.versioned import VersionedTable
-from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, feed_entries
-from ..plans.catalog import (CLEANSED_COLUMNS, cleanse, declared_attribute_map, feed_keys,
-                             publish_category_tables, write_batch_ratings)
+from ..sources.feed import FLAT_FIELDS, feed_entries
+from ..plans.catalog import (CLEANSED_COLUMNS, cleanse, cleanse_rows, declared_attribute_map, feed_keys,
+                             publish_category_tables, run_concurrently, write_batch_ratings)
 from ..sources.feed import product_struct
 from ..plans.products import FEED, META, PRODUCT_KEY, newest
 from .landing import ingest_available
 
+REVIEW_FIELDS = ("id", "isCategoryValid", "reviews")
 STORE_COLUMNS = (*FLAT_FIELDS, "landed_at", "doc_id", "pos")
 # Parts a store may hold before a batch compacts them into one.
 MAX_PARTS = 16
@@ -92,9 +93,10 @@ def load_feed_batch(docs: DataFrame, attributes: dict, store: str, batch_id) ->
     table = VersionedTable(docs.sparkSession, f"{store.rstrip('/')}/products")
     if table.applied(batch_id):
         return
-    e = feed_entries(docs, ALL_FIELDS)
-    write_batch_ratings(e.where("isCategoryValid").withColumn("batch", F.lit(batch_id)), store)
-    merge_batch(e.drop("imgs", "reviews"), attributes, table, batch_id, extra=seen_fields(table, docs))
+    reviewed = feed_entries(docs, REVIEW_FIELDS).where("isCategoryValid")
+    write_batch_ratings(reviewed.withColumn("batch", F.lit(batch_id)), store)
+    merge_batch(feed_entries(docs, FLAT_FIELDS, distinct_documents=False), attributes, table, batch_id,
+                extra=seen_fields(table, docs))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -139,12 +141,9 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_part
 
     A day is known by its date and by which documents it has, so a day that gained documents
     is loaded again; rows merge by newest version, so that repeats nothing.  All pending days
-    are parsed once, staged inside the table folder by day and category, and committed together
-    as one part.  A failure before that leaves the store as it was.  Once ``max_parts`` parts
+    are staged inside the table folder by day and category, and committed together as one part.  A failure before that leaves the store as it was.  Once ``max_parts`` parts
     have accumulated, the run compacts them into one.
     """
-    from pyspark import StorageLevel
-    from ..plans.catalog import cleanse_rows, run_concurrently
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{store.rstrip('/')}/products")
     done, before = set(table.info()["batches"]), table.parts()
@@ -156,19 +155,17 @@ def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_part
     if pending_days:
         attributes = declared_attribute_map(meta)
         pending = staged_docs.where(F.col("batch").isin(pending_days))
-        e = feed_entries(pending, ALL_FIELDS, document_columns=("doc_id", "landed_at", "batch")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        columns = ("doc_id", "landed_at", "batch")
+        reviewed = feed_entries(pending, REVIEW_FIELDS, document_columns=columns).where("isCategoryValid")
+        products = feed_entries(pending, FLAT_FIELDS, distinct_documents=False, document_columns=columns)
         staged_name = f"_staged-{uuid.uuid4().hex}"
-        rows = cleanse_rows(e.drop("imgs", "reviews"), attributes).select(*STORE_COLUMNS, "batch")
-        try:
-            # Range partitioning on (day, category, id) keeps each task on a few folders
-            # while a very large day or category is still split over several tasks.
-            run_concurrently(
-                lambda: write_batch_ratings(e.where("isCategoryValid"), store),
-                lambda: (rows.repartitionByRange("batch", "category", "id").write
-                         .partitionBy("batch", "category").parquet(f"{table.path}/{staged_name}")))
-        finally:
-            e.unpersist()
+        rows = cleanse_rows(products, attributes).select(*STORE_COLUMNS, "batch")
+        # Range partitioning on (day, category, id) keeps each task on a few folders
+        # while a very large day or category is still split over several tasks.
+        run_concurrently(
+            lambda: write_batch_ratings(reviewed, store),
+            lambda: (rows.repartitionByRange("batch", "category", "id").write
+                     .partitionBy("batch", "category").parquet(f"{table.path}/{staged_name}")))
         table.add_part(staged_name, sorted(batch for batch in days if batch not in done),
                        extra=seen_fields(table, pending))
         if len(table.info()["parts"]) >= max_parts:
