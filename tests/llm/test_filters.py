@@ -54,6 +54,13 @@ def test_trigram_queries():
             assert all(len(g) == 3 for s in sets for g in s)
 
 
+def test_a_text_counts_a_word_once(spark):
+    rows = [("bad bad bad day", 1), ("a day", 0), (None, 0), ("", 1)]
+    counts = {r.slot: (r.toxic, r.seen) for r in toxicity.count_words(spark.createDataFrame(rows, "text string, toxic int")).collect()}
+    slot = lambda word: toxicity._slots(word)[-1]
+    assert (counts[slot(b"bad")], counts[slot(b"day")], counts[-1]) == ((1, 1), (1, 2), (2, 4))
+
+
 def test_segments_are_maximal():
     assert toxicity.segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
     assert toxicity.segments([]) == toxicity.segments([-1, 0]) == []
