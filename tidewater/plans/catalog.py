@@ -23,7 +23,8 @@ from ..session import read_table, scratch_path
 from ..sinks.files import (CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EXACT_SUFFIX, restore_exact, with_exact_copy,
                            write_by_category, write_csv)
 from ..sinks.versioned import VersionedTable
-from ..sources.feed import ALL_FIELDS, FLAT_FIELDS, drop_copies, entry_key_maps, feed_entries, product_struct
+from ..sources.feed import (ALL_FIELDS, FLAT_FIELDS, entry_key_maps, feed_entries, product_struct,
+                            stage_entries)
 from ..sources.metadata import declared_attributes, declared_categories
 from .products import FEED, META, PRODUCT_KEY, VERSION, current, entries, newest, split_sides
 
@@ -59,6 +60,11 @@ def declared_attribute_map(meta: DataFrame) -> dict[str, list[str]]:
     return {r["category"]: sorted(r["attributes"]) for r in attribute_lists(meta).collect()}
 
 
+def table_column_names(attributes: dict[str, list[str]]) -> list[str]:
+    """Every column that some category table may have."""
+    return sorted({*FIXED_COLUMNS, *(name for names in attributes.values() for name in names)})
+
+
 def cleanse_rows(entries_df: DataFrame, attributes: dict[str, list[str]],
                  attribute_columns: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
     """The row-wise part of cleansing: entries with ``isCategoryValid`` true (false and
@@ -98,6 +104,11 @@ def feed_keys(feed: DataFrame) -> DataFrame:
     return maps.select(F.explode(F.map_keys("fields")).alias("column_name")).distinct()
 
 
+def key_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Names of entry keys as ``table_columns`` takes them."""
+    return spark.createDataFrame([(n,) for n in names], "column_name string")
+
+
 def table_columns(keys: DataFrame, meta: DataFrame) -> DataFrame:
     """Per declared category: its table's columns - declared attributes plus the fixed
     columns that occur as a key in some entry (``keys``, from ``feed_keys``) - with their
@@ -149,13 +160,13 @@ def product_cleansing_job(spark: SparkSession, feed: DataFrame, meta: DataFrame,
     """Cleansing job: write the ratings of all valid entries as CSV, then create or upsert
     one table per declared category.  Returns the declared categories.
 
-    Both outputs are written at the same time, and each parses only the product fields it needs."""
-    reviewed = feed_entries(feed, ("id", "isCategoryValid", "reviews")).where(F.col("isCategoryValid"))
-    # Copies of a document tie on every sort column, so the newest row is the same without a search for them.
-    cleansed = cleanse(feed_entries(feed, FLAT_FIELDS, distinct_documents=False), declared_attribute_map(meta))
+    Every body is parsed once; both outputs are then written at the same time."""
+    attributes = declared_attribute_map(meta)
+    found, seen = stage_entries(feed, table_column_names(attributes))
+    cleansed = cleanse(found.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos"), attributes)
     _, categories = run_concurrently(
-        lambda: write_csv(ratings(reviewed), f"{output.rstrip('/')}/ratings"),
-        lambda: publish_category_tables(cleansed, feed_keys(feed), meta, output))
+        lambda: write_csv(ratings(found.where("isCategoryValid")), f"{output.rstrip('/')}/ratings"),
+        lambda: publish_category_tables(cleansed, key_frame(spark, seen), meta, output))
     return categories
 
 
@@ -284,14 +295,13 @@ def run_concurrently(*jobs):
 def category_split_job(feed: DataFrame, output: str) -> None:
     """Category split: the ratings of every entry as CSV, and every entry (no validity
     filter, no de-duplication) as JSON lines per exact category value, replacing only
-    the categories present in this run; null categories keep their own folder.  Each
-    output parses only the product fields it needs."""
-    documents = drop_copies(feed)
+    the categories present in this run; null categories keep their own folder.  Every
+    body is parsed once."""
+    found, _ = stage_entries(feed)
     run_concurrently(
-        lambda: write_csv(ratings(feed_entries(documents, ("id", "reviews"), distinct_documents=False)),
-                          f"{output.rstrip('/')}/ratings"),
-        lambda: write_by_category(feed_entries(documents, FLAT_FIELDS, distinct_documents=False).select(*FLAT_FIELDS),
-                                  f"{output.rstrip('/')}/categories", spread=("id", "ProcessedTimestamp")))
+        lambda: write_csv(ratings(found), f"{output.rstrip('/')}/ratings"),
+        lambda: write_by_category(found.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories",
+                                  spread=("id", "ProcessedTimestamp")))
 
 
 def flat_schema() -> T.StructType:
@@ -339,30 +349,21 @@ def cdc_merge_job(spark: SparkSession, incoming_entries: DataFrame, store: str,
     load's such rows stay.  Every row carries its load number, so this holds across
     parts and after compaction (every ``max_parts`` loads).  A missing store is empty; a
     failed write leaves the previous store readable; a batch id already applied is
-    skipped.  The batch is parsed once and both writes run concurrently."""
-    from pyspark import StorageLevel
+    skipped.  The store is committed last, so a batch counts as applied only once all of its
+    rows are written.  Both outputs read the entries, which should therefore be stored ones."""
     table = VersionedTable(spark, f"{store.rstrip('/')}/products", fmt="json")
     if batch is not None and table.applied(batch):
         return
     info = table.info()
     load = len(info["batches"]) + 1
-    batch_rows = incoming_entries.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fresh = current(batch_rows.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")).withColumn(
-            "load_seq", F.lit(load))
-        parts = info["parts"]
-
-        def write_store() -> None:
-            if parts and len(parts) < max_parts:
-                table.append(with_exact_copy(fresh, "category"), batch=batch, partition_by=("category",))
-                return
-            rows = merge_loads(cdc.union_batches(read_store_rows(table), fresh)) if parts else fresh
-            table.commit(with_exact_copy(rows, "category"), batch=batch, partition_by=("category",))
-
-        run_concurrently(lambda: write_batch_ratings(batch_rows.withColumn(
-            "batch", F.lit(str(load if batch is None else batch))), store), write_store)
-    finally:
-        batch_rows.unpersist()
+    write_batch_ratings(incoming_entries.withColumn("batch", F.lit(str(load if batch is None else batch))), store)
+    fresh = current(incoming_entries.select(*FLAT_FIELDS, "landed_at", "doc_id", "pos")).withColumn("load_seq", F.lit(load))
+    parts = info["parts"]
+    if parts and len(parts) < max_parts:
+        table.append(with_exact_copy(fresh, "category"), batch=batch, partition_by=("category",))
+        return
+    rows = merge_loads(cdc.union_batches(read_store_rows(table), fresh)) if parts else fresh
+    table.commit(with_exact_copy(rows, "category"), batch=batch, partition_by=("category",))
 
 
 def merge_loads(rows: DataFrame) -> DataFrame:
@@ -393,7 +394,7 @@ def read_cdc_store(table: VersionedTable) -> DataFrame:
 def category_cdc_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The category store after loading the stored side and then merging the incoming side."""
     store = scratch_path(spark, "cdc-store")
-    stored, incoming = split_sides(entries(spark, tables, ALL_FIELDS))
+    stored, incoming = split_sides(stage_entries(read_table(spark, tables, FEED))[0])
     cdc_merge_job(spark, stored, store, batch="stored")
     cdc_merge_job(spark, incoming, store, batch="incoming")
     return read_cdc_store(VersionedTable(spark, f"{store}/products", fmt="json")).select(*FLAT_FIELDS)

@@ -130,17 +130,10 @@ class VersionedTable:
             out = out.unionByName(frame, allowMissingColumns=True)
         return out
 
-    def add_part(self, folder: str, batches=(), extra: dict | None = None) -> int:
-        """Commit batches whose rows were already written to ``folder`` (relative to the
-        table path, inside it) as a new part."""
+    def note(self, **facts) -> None:
+        """Commit table-level facts without rows."""
         info = self.info()
-        # No data folder is written here, so the next marker number is enough; a marker
-        # that already exists makes the create fail instead of overwriting it.
-        version = (info["version"] or 0) + 1
-        parts = [*info["parts"], folder]
-        self._mark(version, [*info["batches"], *batches], parts,
-                   {**info["extra"], **(extra or {})})
-        return version
+        self._mark((info["version"] or 0) + 1, info["batches"], info["parts"], {**info["extra"], **facts})
 
     def _mark(self, version: int, batches: list, parts: list, extra: dict) -> None:
         # A crash while writing leaves only a file under another name.
@@ -154,12 +147,12 @@ class VersionedTable:
         move_new(self.spark, unfinished, f"{self.path}/_commits/{version:010d}.json")
         self._known = record
 
-    def append(self, df: DataFrame, batch=None, partition_by=(), extra: dict | None = None) -> int:
+    def append(self, df: DataFrame, batch=None, partition_by=(), extra: dict | None = None, batches=()) -> int:
         """Add ``df`` as a new part of the next version (earlier parts stay); returns the version."""
-        return self.commit(df, batch=batch, partition_by=partition_by, keep_parts=True, extra=extra)
+        return self.commit(df, batch=batch, partition_by=partition_by, keep_parts=True, extra=extra, batches=batches)
 
     def commit(self, df: DataFrame, batch=None, partition_by=(), keep_parts: bool = False,
-               extra: dict | None = None) -> int:
+               extra: dict | None = None, batches=()) -> int:
         """Write ``df`` as the next version and make it current; returns the version.
 
         Data goes to a uniquely named folder first; only then is the commit marker
@@ -174,7 +167,7 @@ class VersionedTable:
         if self.fmt == "parquet":
             writer = writer.option("compression", "snappy")
         writer.save(f"{self.path}/{folder}")
-        batches = list(info["batches"]) + ([batch] if batch is not None else [])
+        batches = [*info["batches"], *([batch] if batch is not None else []), *batches]
         parts = (list(info["parts"]) if keep_parts else []) + [folder]
         self._mark(version, batches, parts, {**info["extra"], **(extra or {})})
         return version

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import scratch_path
+
 REVIEW_TYPE = T.StructType([
     T.StructField("content", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -105,17 +108,23 @@ BROADCAST_IDS = 1_000_000
 def drop_copies(feed: DataFrame) -> DataFrame:
     """The feed with each landed document once; copies of a document are equal rows.
 
-    Only document ids are shuffled to find the few that repeat; the other documents pass
-    through untouched.  Should more ids repeat than may be broadcast, all rows are compared.
+    Only document ids are shuffled to find the few that repeat, with the place of their first row
+    in the stored files; one pass over the documents then leaves the later rows out.  Documents that
+    do not come from files, or more repeated ids than may be broadcast, are compared as whole rows.
     """
-    repeated = feed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select("doc_id")
+    try:
+        placed = feed.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return feed.distinct()
+    repeated = (placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_first"))
+                .where("_copies > 1").drop("_copies"))
     found = repeated.count()
     if found == 0:
         return feed
     if found > BROADCAST_IDS:
         return feed.distinct()
-    ids = F.broadcast(repeated)
-    return feed.join(ids, "doc_id", "left_anti").unionByName(feed.join(ids, "doc_id", "left_semi").distinct())
+    return (placed.join(F.broadcast(repeated), "doc_id", "left")
+            .where(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).select(*feed.columns))
 
 
 def feed_entries(feed: DataFrame, fields: Sequence[str] | None = None,
@@ -139,6 +148,30 @@ def feed_entries(feed: DataFrame, fields: Sequence[str] | None = None,
     return exploded.select(*document_columns, "pos", *[F.col("_entry")[f.name].alias(f.name) for f in element.fields])
 
 
+def stage_entries(feed: DataFrame, watched: Sequence[str] = (), distinct_documents: bool = True,
+                  document_columns: Sequence[str] = ("doc_id", "landed_at")) -> tuple[DataFrame, list[str]]:
+    """Parse every body once: the rows of ``feed_entries`` with all fields, written to the shared folder,
+    from which each output reads only the columns it needs.
+
+    Also returns those of the names ``watched`` that some entry has as a key (exact case, whatever its
+    value), observed while the entries are written."""
+    source = feed.select(*document_columns, "body")
+    if distinct_documents:
+        source = drop_copies(source)
+    found = source.select(*document_columns, F.posexplode(parse_products(F.col("body"), T.VariantType())).alias("pos", "_entry"))
+    typed = found.select(*document_columns, "pos", F.col("_entry").try_cast(product_struct()).alias("_typed"),
+                         F.map_keys(F.col("_entry").try_cast("map<string,variant>")).alias("_keys")).where("_typed is not null")
+    observation = Observation()
+    if watched:
+        typed = typed.observe(observation, *[F.max(F.array_contains("_keys", name)).alias(f"key{i}")
+                                             for i, name in enumerate(watched)])
+    entries = typed.select(*document_columns, "pos", "_typed.*")
+    path = scratch_path(feed.sparkSession, "entries")
+    entries.write.parquet(path)
+    seen = [name for i, name in enumerate(watched) if observation.get[f"key{i}"]]
+    return feed.sparkSession.read.schema(entries.schema).parquet(path), seen
+
+
 def entry_key_maps(feed: DataFrame, distinct_documents: bool = True,
                    document_columns: Sequence[str] = ("doc_id", "landed_at")) -> DataFrame:
     """One row per non-null product entry with ``fields``: a map from each key present in

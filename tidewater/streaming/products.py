@@ -15,8 +15,6 @@ partitioned by category, one folder per category.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,14 +23,12 @@ from ..functions.utc import utc_text
 from ..operators import cdc
 from ..session import read_table, scratch_path
 from ..sinks.versioned import VersionedTable
-from ..sources.feed import FLAT_FIELDS, feed_entries
-from ..plans.catalog import (CLEANSED_COLUMNS, cleanse, cleanse_rows, declared_attribute_map, feed_keys,
-                             publish_category_tables, run_concurrently, write_batch_ratings)
-from ..sources.feed import product_struct
+from ..sources.feed import FLAT_FIELDS, feed_entries, product_struct, stage_entries
+from ..plans.catalog import (CLEANSED_COLUMNS, cleanse, declared_attribute_map, key_frame, publish_category_tables,
+                             table_column_names, write_batch_ratings)
 from ..plans.products import FEED, META, PRODUCT_KEY, newest
 from .landing import ingest_available
 
-REVIEW_FIELDS = ("id", "isCategoryValid", "reviews")
 STORE_COLUMNS = (*FLAT_FIELDS, "landed_at", "doc_id", "pos")
 # Parts a store may hold before a batch compacts them into one.
 MAX_PARTS = 16
@@ -44,41 +40,42 @@ def merge_cleansed(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return cdc.latest_per_key(rows, PRODUCT_KEY, newest())
 
 
-def seen_fields(table: VersionedTable, docs: DataFrame) -> dict:
-    """The keys that entries have had so far, ``docs`` included, for the commit record."""
-    fresh = [r["column_name"] for r in feed_keys(docs).select("column_name").collect()]  # a few field names
+def seen_fields(table: VersionedTable, fresh: list[str]) -> dict:
+    """The keys that entries have had so far, ``fresh`` included, for the commit record."""
     return {"fields": sorted({*table.info()["extra"].get("fields", []), *fresh})}
 
 
-def publish_changes(spark: SparkSession, store: str, before: list[str], meta: DataFrame, output: str) -> None:
-    """Upsert what changed since the store had the parts ``before`` into the category tables."""
-    table = VersionedTable(spark, f"{store.rstrip('/')}/products")
-    fresh = [part for part in table.parts() if part not in before]
+def publish_changes(spark: SparkSession, store: str, meta: DataFrame, output: str) -> None:
+    """Upsert into the category tables under ``output`` what the store has got since they were last published.
+
+    The parts of the store that the tables hold are noted beside them once all tables are written, so a
+    run that stops anywhere before is made up for by the next one."""
+    table, position = VersionedTable(spark, f"{store.rstrip('/')}/products"), VersionedTable(spark, f"{output.rstrip('/')}/_position")
+    parts, done = table.parts(), position.info()["extra"].get("parts", [])
+    fresh = [part for part in parts if part not in done]
     if not fresh:
         return
     changed = cdc.union_batches(*[spark.read.schema(store_schema()).parquet(p) for p in fresh]).select(*PRODUCT_KEY).distinct()
     current = read_store(spark, store)
     same = [current[k].eqNullSafe(changed[k]) for k in PRODUCT_KEY]
-    fields = spark.createDataFrame([(f,) for f in table.info()["extra"]["fields"]], "column_name string")
+    fields = key_frame(spark, table.info()["extra"]["fields"])
     publish_category_tables(current.join(changed, same, "left_semi"), fields, meta, output)
+    position.note(parts=parts)
 
 
-def merge_batch(entries_df: DataFrame, attributes: dict, table: VersionedTable, batch_id,
+def merge_batch(entries_df: DataFrame, attributes: dict, table: VersionedTable, batches: list,
                 max_parts: int = MAX_PARTS, extra: dict | None = None) -> None:
-    """Cleanse one batch's entries and add them to the store as a new part, or compact
-    all parts with the batch into one when the store already holds ``max_parts``;
-    skip a committed batch."""
-    if table.applied(batch_id):
-        return
-    cleansed = cleanse(entries_df, attributes).select(*STORE_COLUMNS)
+    """Cleanse the entries of some batches and add them to the store as a new part, or compact
+    all parts with them into one when the store already holds ``max_parts``."""
+    cleansed = cleanse(entries_df.drop("reviews", "imgs"), attributes).select(*STORE_COLUMNS)
     parts = table.info()["parts"]
     if not parts:
-        table.commit(cleansed, batch=batch_id, partition_by=("category",), extra=extra)
+        table.commit(cleansed, batches=batches, partition_by=("category",), extra=extra)
     elif len(parts) < max_parts:
-        table.append(cleansed, batch=batch_id, partition_by=("category",), extra=extra)
+        table.append(cleansed, batches=batches, partition_by=("category",), extra=extra)
     else:
         merged = merge_cleansed(table.read(schema=store_schema()), cleansed)
-        table.commit(merged, batch=batch_id, partition_by=("category",), extra=extra)
+        table.commit(merged, batches=batches, partition_by=("category",), extra=extra)
 
 
 def store_schema() -> T.StructType:
@@ -88,15 +85,15 @@ def store_schema() -> T.StructType:
 
 
 def load_feed_batch(docs: DataFrame, attributes: dict, store: str, batch_id) -> None:
-    """Cleanse one batch of landed documents and merge it into the store; write the
-    batch's ratings under its own folder.  A batch id already committed is skipped."""
+    """Cleanse one batch of landed documents, each given once, and merge it into the store; write
+    the batch's ratings under its own folder.  The documents are read and parsed in one action; a batch
+    id already committed changes nothing further."""
     table = VersionedTable(docs.sparkSession, f"{store.rstrip('/')}/products")
+    found, seen = stage_entries(docs, table_column_names(attributes), distinct_documents=False)
     if table.applied(batch_id):
         return
-    reviewed = feed_entries(docs, REVIEW_FIELDS).where("isCategoryValid")
-    write_batch_ratings(reviewed.withColumn("batch", F.lit(batch_id)), store)
-    merge_batch(feed_entries(docs, FLAT_FIELDS, distinct_documents=False), attributes, table, batch_id,
-                extra=seen_fields(table, docs))
+    write_batch_ratings(found.where("isCategoryValid").withColumn("batch", F.lit(batch_id)), store)
+    merge_batch(found, attributes, table, [batch_id], extra=seen_fields(table, seen))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -112,18 +109,18 @@ def feed_stream_ingest(spark: SparkSession, landing: str, meta: DataFrame, store
                        file_glob: str | None = None, archive_dir: str | None = None,
                        max_files_per_trigger: int | None = None, publish_to: str | None = None) -> DataFrame:
     """Ingest landed product-document tables under ``landing`` continuously (here: all
-    that is available, then stop); each micro-batch is cleansed and merged once.  With
+    that is available, then stop); each micro-batch is cleansed and merged once, and a document
+    that lands again later is left out.  With
     ``publish_to`` the current rows are then written as per-category tables in the
     cleansing job's layout."""
     options = {"pathGlobFilter": file_glob} if file_glob else {}
     schema = spark.read.options(**options).parquet(landing).schema
     attributes = declared_attribute_map(meta)
-    before = VersionedTable(spark, f"{store.rstrip('/')}/products").parts()
     ingest_available(spark, landing, schema, lambda df, bid: load_feed_batch(df, attributes, store, bid),
                      checkpoint, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir,
-                     options=options)
+                     options=options, once_by=("doc_id",))
     if publish_to:
-        publish_changes(spark, store, before, meta, publish_to)
+        publish_changes(spark, store, meta, publish_to)
     return read_store(spark, store)
 
 
@@ -135,43 +132,44 @@ def product_feed_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
                               publish_to=f"{store}/published")
 
 
+def day_runs(days: list[tuple[str, int]], documents: int) -> list[list[str]]:
+    """Consecutive days (with their documents) in runs of at least ``documents`` documents each."""
+    runs, size = [[]], 0
+    for day, count in days:
+        if size >= documents:
+            runs.append([])
+            size = 0
+        runs[-1].append(day)
+        size += count
+    return [run for run in runs if run]
+
+
 def incremental_cleansing(feed: DataFrame, meta: DataFrame, store: str, max_parts: int = MAX_PARTS,
-                          publish_to: str | None = None) -> DataFrame:
+                          publish_to: str | None = None, documents_per_commit: int = 5_000_000) -> DataFrame:
     """Load the UTC landing days of the feed that the store does not hold as they are now.
 
     A day is known by its date and by which documents it has, so a day that gained documents
-    is loaded again; rows merge by newest version, so that repeats nothing.  All pending days
-    are staged inside the table folder by day and category, and committed together as one part.  A failure before that leaves the store as it was.  Once ``max_parts`` parts
-    have accumulated, the run compacts them into one.
+    is loaded again; rows merge by newest version, so that repeats nothing.  Pending days are loaded
+    in order, in runs of about ``documents_per_commit`` documents, each committed as one part: a stop
+    costs at most one run, and the next load goes on after the last commit.  Once ``max_parts``
+    parts have accumulated, they are compacted into one.
     """
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{store.rstrip('/')}/products")
-    done, before = set(table.info()["batches"]), table.parts()
-    staged_docs = feed.withColumn("batch", utc_text(F.col("landed_at"), "yyyy-MM-dd"))
+    done = set(table.info()["batches"])
+    dated = feed.withColumn("batch", utc_text(F.col("landed_at"), "yyyy-MM-dd"))
     content = F.sum(F.xxhash64("doc_id", "body").cast("decimal(38,0)"))
-    days = {f"{r[0]} {r[1]} {r[2]}": r[0] for r in  # a row per calendar day
-            staged_docs.groupBy("batch").agg(F.count("*"), content).collect()}
-    pending_days = sorted(day for batch, day in days.items() if batch not in done)
-    if pending_days:
-        attributes = declared_attribute_map(meta)
-        pending = staged_docs.where(F.col("batch").isin(pending_days))
-        columns = ("doc_id", "landed_at", "batch")
-        reviewed = feed_entries(pending, REVIEW_FIELDS, document_columns=columns).where("isCategoryValid")
-        products = feed_entries(pending, FLAT_FIELDS, distinct_documents=False, document_columns=columns)
-        staged_name = f"_staged-{uuid.uuid4().hex}"
-        rows = cleanse_rows(products, attributes).select(*STORE_COLUMNS, "batch")
-        # Range partitioning on (day, category, id) keeps each task on a few folders
-        # while a very large day or category is still split over several tasks.
-        run_concurrently(
-            lambda: write_batch_ratings(reviewed, store),
-            lambda: (rows.repartitionByRange("batch", "category", "id").write
-                     .partitionBy("batch", "category").parquet(f"{table.path}/{staged_name}")))
-        table.add_part(staged_name, sorted(batch for batch in days if batch not in done),
-                       extra=seen_fields(table, pending))
-        if len(table.info()["parts"]) >= max_parts:
-            table.commit(merge_cleansed(None, table.read(schema=store_schema())), partition_by=("category",))
+    days = [(r["batch"], r["documents"], f"{r['batch']} {r['documents']} {r['content']}") for r in  # a row per calendar day
+            dated.groupBy("batch").agg(F.count("*").alias("documents"), content.alias("content")).orderBy("batch").collect()]
+    names = {day: name for day, _, name in days if name not in done}
+    attributes = declared_attribute_map(meta) if names else {}
+    for run in day_runs([(day, count) for day, count, _ in days if day in names], documents_per_commit):
+        pending = dated.where(F.col("batch").isin(run))
+        found, seen = stage_entries(pending, table_column_names(attributes), document_columns=("doc_id", "landed_at", "batch"))
+        write_batch_ratings(found.where("isCategoryValid").repartitionByRange("batch", "doc_id"), store)
+        merge_batch(found, attributes, table, [names[day] for day in run], max_parts, seen_fields(table, seen))
     if publish_to:
-        publish_changes(spark, store, before, meta, publish_to)
+        publish_changes(spark, store, meta, publish_to)
     return read_store(spark, store)
 
 
@@ -207,17 +205,13 @@ def first_seen_stream(spark: SparkSession, landing: str, table_path: str, checkp
         return rows.groupBy("id").agg(F.min("first").alias("first"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The minimum is order-free, so each micro-batch's updated ids are added as a part
-        # and parts are folded together only every ``max_parts`` batches.
-        if table.applied(batch_id):
-            return
+        # The minimum is order-free: a replayed batch or another stream's is merged like any other, its
+        # updated ids as a new part, and parts are folded together only every ``max_parts`` batches.
         parts = table.info()["parts"]
-        if not parts:
-            table.commit(batch, batch=batch_id)
-        elif len(parts) < max_parts:
-            table.append(batch, batch=batch_id)
+        if len(parts) < max_parts:
+            table.append(batch)
         else:
-            table.commit(earliest(cdc.union_batches(table.read(), batch)), batch=batch_id)
+            table.commit(earliest(cdc.union_batches(table.read(), batch)))
 
     query = (firsts.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
