@@ -101,3 +101,56 @@ def test_text_that_looks_like_an_array_is_no_product_list(spark):
                                  "doc_id long, landed_at timestamp, body string")
     assert feed_entries(docs).count() == 0
     assert document_status(docs).select("reason").first()[0] == "empty"
+
+
+def test_first_seen_ids_of_every_stream_are_kept(spark, scratch):
+    import os
+    for k in (1, 2):
+        feed(spark, (k, k, [book(f"b{k}", 1), book("both", 1)])).write.parquet(f"{scratch}/in{k}")
+        out = streaming.first_seen_stream(spark, f"{scratch}/in{k}", f"{scratch}/seen", f"{scratch}/check{k}")
+    firsts = [("b1", 1), ("b2", 2), ("both", 1)]
+    assert sorted((r["id"], r["first_doc_id"]) for r in out.collect()) == firsts
+    os.remove(f"{scratch}/check2/commits/0")  # as after a stop between load and commit: the batch is replayed
+    os.remove(f"{scratch}/check2/commits/.0.crc")
+    again = streaming.first_seen_stream(spark, f"{scratch}/in2", f"{scratch}/seen", f"{scratch}/check2")
+    assert sorted((r["id"], r["first_doc_id"]) for r in again.collect()) == firsts
+
+
+def test_a_document_that_lands_again_adds_nothing(spark, meta, scratch):
+    import os
+    reviewed = (1, 1, [book("b1", 1) | {"reviews": [{"content": "ok"}]}])
+    load = lambda: streaming.feed_stream_ingest(spark, f"{scratch}/in", meta, f"{scratch}/s", f"{scratch}/check")
+    for docs in ([reviewed], [reviewed, (2, 2, [book("b2", 2)])]):
+        feed(spark, *docs).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        found = prices(load())
+    assert found == [("b1", 1), ("b2", 2)]
+    contents = lambda: sorted(r["content"] or "" for r in catalog.read_ratings(spark, f"{scratch}/s/ratings").collect())
+    assert contents() == ["", "ok"]
+    for name in ("1", ".1.crc"):
+        os.remove(f"{scratch}/check/commits/{name}")
+    assert prices(load()) == found and contents() == ["", "ok"]
+
+
+def test_publishing_goes_on_where_it_stopped(spark, meta, scratch):
+    docs = feed(spark, (1, 1, [book("b1", 1)]), (2, 2, [book("b2", 2)]))
+    docs.write.parquet(f"{scratch}/in")
+    load = lambda **to: streaming.feed_stream_ingest(spark, f"{scratch}/in", meta, f"{scratch}/s", f"{scratch}/check", **to)
+    load()  # loaded, then stopped before publishing
+    load(publish_to=f"{scratch}/tables")
+    published = lambda root: prices(catalog.read_category_tables(spark, root, ["Books"]))
+    assert published(f"{scratch}/tables") == [("b1", 1), ("b2", 2)]
+    streaming.incremental_cleansing(docs, meta, f"{scratch}/daily", documents_per_commit=1)
+    assert len(VersionedTable(spark, f"{scratch}/daily/products").parts()) == 2
+    streaming.incremental_cleansing(docs, meta, f"{scratch}/daily", publish_to=f"{scratch}/days")
+    assert published(f"{scratch}/days") == [("b1", 1), ("b2", 2)]
+
+
+def test_a_merge_whose_ratings_fail_is_complete_after_a_retry(spark, scratch, monkeypatch):
+    entries = feed_entries(feed(spark, (1, 1, [book("b1", 1) | {"reviews": [{"content": "ok"}]}])))
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "write_batch_ratings", lambda *a: (_ for _ in ()).throw(OSError("disk")))
+        with pytest.raises(OSError):
+            catalog.cdc_merge_job(spark, entries, f"{scratch}/s", batch="one")
+    catalog.cdc_merge_job(spark, entries, f"{scratch}/s", batch="one")
+    assert catalog.read_ratings(spark, f"{scratch}/s/ratings").count() == 1
+    assert catalog.read_cdc_store(VersionedTable(spark, f"{scratch}/s/products", fmt="json")).count() == 1

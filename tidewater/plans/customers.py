@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..operators import cdc
 from ..operators.cleanse import flag_required
+from ..operators.components import connected_components
 from ..functions.utc import utc_midnight_plus
 from ..operators.ordering import number_rows
-from ..session import read_table
+from ..session import read_table, scratch_path
 from ..sources.landed_csv import CUSTOMER_COLUMNS, with_header
 
 FILES = "customer_files"
@@ -38,6 +39,28 @@ def customer_rows(spark: SparkSession, tables: str) -> DataFrame:
     return customer_records(read_table(spark, tables, FILES)).select("file_id", "line_no", *CUSTOMER_COLUMNS)
 
 
+def customer_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """For every customer record, the earliest record of the same customer and the customer's least id.
+
+    Records belong together when they share an id or an email, also through other records."""
+    files = read_table(spark, tables, FILES)
+    value = lambda column: F.nullif(F.trim(column), F.lit(""))
+    found = customer_records(files).select("file_id", "landed_at", "line_no", value("customer_id").alias("id"),
+                                           F.lower(value("email")).alias("email"))
+    path = scratch_path(spark, "customer-keys")
+    found.write.parquet(path)
+    by_id, by_email = F.concat(F.lit("id "), "id"), F.concat(F.lit("email "), "email")
+    alone = F.concat_ws(" ", F.lit("record"), "file_id", "line_no")
+    keyed = spark.read.schema(found.schema).parquet(path).withColumn("node", F.coalesce(by_id, by_email, alone))
+    links = keyed.where("id is not null and email is not null").select(by_id.alias("a"), by_email.alias("b"))
+    known = keyed.join(connected_components(links), "node", "left").withColumn("customer", F.coalesce("root", "node"))
+    customers = known.groupBy("customer").agg(F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"),
+                                              F.min("id").alias("known_id"))
+    return known.join(customers, "customer").select(
+        "file_id", "line_no", F.col("first.file_id").alias("first_file_id"),
+        F.col("first.line_no").alias("first_line_no"), "known_id")
+
+
 def customer_key_check(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer record, flagged when it lacks an id or a name; none dropped."""
     recs = customer_records(read_table(spark, tables, FILES))
