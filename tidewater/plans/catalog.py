@@ -300,8 +300,7 @@ def category_split_job(feed: DataFrame, output: str) -> None:
     found, _ = stage_entries(feed)
     run_concurrently(
         lambda: write_csv(ratings(found), f"{output.rstrip('/')}/ratings"),
-        lambda: write_by_category(found.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories",
-                                  spread=("id", "ProcessedTimestamp")))
+        lambda: write_by_category(found.select(*FLAT_FIELDS), f"{output.rstrip('/')}/categories"))
 
 
 def flat_schema() -> T.StructType:
@@ -334,8 +333,8 @@ def category_partition_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     categories in the run are replaced, all others stay."""
     out = f"{scratch_path(spark, 'category-store')}/categories"
     stored, incoming = split_sides(entries(spark, tables, FLAT_FIELDS))
-    write_by_category(stored.select(*FLAT_FIELDS), out, spread=("id", "ProcessedTimestamp"))
-    write_by_category(incoming.select(*FLAT_FIELDS), out, spread=("id", "ProcessedTimestamp"))
+    write_by_category(stored.select(*FLAT_FIELDS), out)
+    write_by_category(incoming.select(*FLAT_FIELDS), out)
     return read_categories(spark, out)
 
 

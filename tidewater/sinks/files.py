@@ -71,32 +71,27 @@ def restore_exact(df: DataFrame, by: str) -> DataFrame:
     return df.withColumn(by, F.col(copy)).drop(copy)
 
 
-def write_by_category(df: DataFrame, root: str, by: str = "category", fmt: str = "json",
-                      spread: Sequence[str] = ()) -> None:
+def write_by_category(df: DataFrame, root: str, by: str = "category", fmt: str = "json") -> None:
     """One folder per distinct value of ``by``; a run replaces only the values it holds
     and leaves the others (dynamic partition overwrite).  Null values get Spark's
     default partition folder, so they are kept rather than lost; the exact value is
     also kept in the files (read back with ``restore_exact``).
 
-    With ``spread`` columns the rows are range-partitioned on ``by`` plus those columns
-    first: each task then writes few folders, and a value holding a large share of
-    the rows is split over several tasks instead of one.
+    Rows are rebalanced by ``by`` first: small values share tasks, each in one file, and a
+    value holding a large share of the rows is split over several tasks.
     """
-    parts = with_exact_copy(df.repartitionByRange(by, *spread) if spread else df, by)
+    parts = with_exact_copy(df.hint("rebalance", by), by)
     (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).format(fmt).save(root))
 
 
-def write_json_partitioned(df: DataFrame, path: str, mode: str, keys: Sequence[str],
-                           spread: Sequence[str] = ()) -> None:
+def write_json_partitioned(df: DataFrame, path: str, mode: str, keys: Sequence[str]) -> None:
     """Uncompressed JSON lines partitioned by ``keys`` (the save mode is required).
 
-    Rows are range-partitioned on ``keys`` plus the ``spread`` columns first, so a key
-    holding a large share of the rows is split over several tasks and files instead of
-    one straggler, while small keys still land in few files.
+    Rows are rebalanced by ``keys`` first, so a key holding a large share of the rows is
+    split over several tasks and files, while small keys share tasks and have one file each.
     """
-    parts = df.repartitionByRange(*keys, *spread) if spread else df.repartition(*keys)
-    parts.write.mode(mode).option("compression", "none").partitionBy(*keys).json(path)
+    df.hint("rebalance", *keys).write.mode(mode).option("compression", "none").partitionBy(*keys).json(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str, codec: str = "snappy") -> None:
