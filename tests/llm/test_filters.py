@@ -45,6 +45,24 @@ def test_secrets_are_found_and_masked(spark):
     assert {r.text for r in masked.where("doc_id = 1").collect()} == {"é key [SECRET]. [SECRET]'"}
 
 
+def test_secrets_equal_a_plain_search(spark):
+    draw = random.Random(6)  # made-up credentials and pieces of some
+    bits = ["password", "Token", "api_key", '"', " ", ":", "=", "abc", "Z9/", "AKIA", "Q7" * 8, "0123456789abcdef" * 2, "é", "\ufeff", "🙂\n", "x"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(60))) for _ in range(300)] + ["é token=abcdef;" * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.f] for r in secret_scan.find_secrets(docs, "f").collect()}
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(spark, docs).collect()}
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), k, m.end()) for k, rule in enumerate(secret_scan.RULES)
+                      for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least)
+        assert found[i] == want
+        parts, at = [], 0
+        for start, _, end in want:
+            parts += [text[at:start], "[SECRET]"] if start >= at else []
+            at = max(at, end)
+        assert masked[i] == "".join(parts) + text[at:]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     (sets,) = secret_scan.trigram_query("x?abcd(efg|hij)[0-9]+")
@@ -88,7 +106,7 @@ def test_languages_on_unseen_texts(spark):
     text = lambda lang: " ".join("".join(draw.choices(sounds[lang], k=3)) for _ in range(20))
     rows = [(lang, text(lang)) for lang in sounds for _ in range(60)]
     model = language.train(spark.createDataFrame(rows + [(None, "x"), ("aa", None)], "lang string, text string"))
-    new = [("aa", text("aa")), ("bb", text("bb")), ("und", None), ("und", "12 !"), ("und", "")]
+    new = [("aa", text("aa")), ("bb", text("bb")), ("und", None), ("und", "12 !"), ("und", ""), ("und", "½ ²")]
     found = spark.createDataFrame(new, "lang string, text string").withColumn(
         "f", language.language(F.col("text"), language.share_model(spark, model))).collect()
     assert all(r.f.language == r.lang and 0 <= r.f.score <= 1 for r in found)

@@ -1,5 +1,6 @@
 """Packing, token totals, chat formatting and vector search on made-up rows."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -96,6 +97,13 @@ def test_conversations_read_back(spark):
     for r in out:
         assert [(t.role, t.text) for t in r.parsed] == said[r.conv_id]
         assert sum(run.chars for run in r.loss_runs) == len(r.formatted)
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in chat.conversation_digests(table).collect():
+        learned = "".join(text for role, text in said[r.conv_id] if role == "assistant")
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), sha(learned))
+        assert r.turns_sha256 == sha("".join(f"{role}\n{text}\n" for role, text in said[r.conv_id]))
+    assert chat.format_conversations(table.limit(0)).count() == 0
 
 
 def test_nearest_vectors_against_brute_force(spark):

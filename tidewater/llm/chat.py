@@ -96,11 +96,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return parsed.withColumn("loss_runs", F.flatten(F.transform("parsed", runs)))
 
 
+def masked_text(formatted: Column, loss_runs: Column) -> Column:
+    """Everything under the loss mask of a formatted conversation, unescaped."""
+    def read(state: Column, run: Column) -> Column:
+        said = F.when(run["learned"], F.array(unescape(F.substring(formatted, state["at"], run["chars"])))).otherwise(F.array().cast("array<string>"))
+        return F.struct((state["at"] + run["chars"]).alias("at"), F.concat(state["said"], said).alias("said"))
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("said"))
+    return F.array_join(F.aggregate(loss_runs, start, read, lambda s: s["said"]), "")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of what formatted conversations say when read back, to compare with their source."""
     said = F.transform("parsed", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    learned = F.transform(F.filter("parsed", lambda t: t["role"] == "assistant"), lambda t: t["text"])
-    out = format_conversations(turns).withColumn("learned", F.array_join(learned, ""))
+    out = format_conversations(turns).withColumn("learned", masked_text(F.col("formatted"), F.col("loss_runs")))
     return out.select(
         "conv_id", F.size("parsed").cast("long").alias("n_turns"),
         F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),

@@ -27,7 +27,11 @@ FOUND = "struct<language:string,score:double,letters:int,gap:double>"
 
 def letters(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return _WORDS.findall(text.lower()) if text else []
+    found = _WORDS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern also takes signs such as fractions for letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def hash_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,7 +120,7 @@ def language(text: Column, shared) -> Column:
                 count = sum(map(len, found)) + len(found)
                 order = np.argsort(-scores, kind="stable")
                 gap = (scores[order[0]] - scores[order[1]]) / count if len(names) > 1 else 10.0
-                out.append({"language": names[order[0]], "score": scorer.model.chance(gap, count),
+                out.append({"language": names[order[0]], "score": scorer.model.chance(gap, count - len(found)),
                             "letters": count - len(found), "gap": float(gap)})
         return pa.array(out, pa.struct([("language", pa.string()), ("score", pa.float64()),
                                         ("letters", pa.int32()), ("gap", pa.float64())]))
@@ -193,15 +197,16 @@ def _probabilities(rows: pd.DataFrame, discount: float, uniform: float) -> list[
 
 def train(docs: DataFrame, texts_per_language: int = 4000) -> LanguageModel:
     """Fit on about ``texts_per_language`` whole texts of every language in ``docs`` (lang, text),
-    chosen by hash; a tenth of them is kept for the calibration.  Rows with null lang or text take
+    chosen by hash; of languages with 20 texts or more, a tenth is kept for the calibration.  Rows with null lang or text take
     no part; without any row every text is ``und``."""
     spark = docs.sparkSession
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     share = (labelled.groupBy("lang").count()
-             .select("lang", F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("count")).alias("share")))
+             .select("lang", F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("count")).alias("share"),
+                     (F.col("count") >= 20).alias("many")))
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = (labelled.join(F.broadcast(share), "lang").where(draw < F.col("share"))  # a row per language
-              .withColumn("held", F.pmod(F.xxhash64("text", F.lit("held")), F.lit(10)) == 0))
+              .withColumn("held", F.col("many") & (F.pmod(F.xxhash64("text", F.lit("held")), F.lit(10)) == 0)))
     model = kneser_ney(count_grams(sample.where("not held")).toArrow().to_pandas())
     found = sample.where("held").select("lang", language(F.col("text"), share_model(spark, model)).alias("f"))
     rows = found.select("lang", "f.*").where("language <> 'und'").toArrow().to_pandas()

@@ -105,21 +105,42 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("doc_id", "text_hash", met.alias("rules")).where(F.size("rules") > 0)
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def places(items: Column, move, block: int = 64) -> Column:
+    """For every item of an array the number that the items before it lead to: from 0, each item turns
+    ``at`` into ``move(at, item)``.  Arrays grow block by block, so the time follows the number of items."""
+    def one(state: Column, item: Column) -> Column:
+        return F.struct(move(state["at"], item).alias("at"), F.concat(state["seen"], F.array(state["at"])).alias("seen"))
+
+    def blocks(whole: Column) -> Column:
+        def some(state: Column, number: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.expr("cast(array() as array<int>)").alias("seen"))
+            inner = F.aggregate(F.slice(whole, number * block + 1, F.lit(block)), start, one)
+            return once(inner, lambda r: F.struct(r["at"].alias("at"), F.concat(state["seen"], F.array(r["seen"])).alias("seen")))
+        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<array<int>>)").alias("seen"))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(whole) / block).cast("int"))
+        return F.flatten(F.aggregate(numbers, start, some, lambda s: s["seen"]))
+    return once(items, blocks)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of a rule's matches: leftmost first, not overlapping, in characters."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("hit"), F.slice(F.split(text, rule.pattern, -1), 1, F.size(found)).alias("gap"))
-    empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,name:string,value:int>>)")
+    sizes = F.transform(pairs, lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.length(p["hit"]).alias("hit"),
+        F.length(F.regexp_extract(p["hit"], rule.pattern, rule.group)).alias("value")))
 
-    def place(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        value = F.length(F.regexp_extract(pair["hit"], rule.pattern, rule.group))
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"),
-                        F.lit(rule.name).alias("name"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda a: a["spans"])
-    return F.filter(spans, lambda s: s["value"] >= rule.least)
+    def placed(sizes: Column) -> Column:
+        at = places(sizes, lambda at, s: at + s["gap"] + s["hit"])
+        return F.zip_with(sizes, at, lambda s, at: F.struct(
+            (at + s["gap"]).alias("start"), F.lit(order).alias("kind"), (at + s["gap"] + s["hit"]).alias("end"),
+            F.lit(rule.name).alias("name"), s["value"].alias("value")))
+    return F.filter(once(sizes, placed), lambda s: s["value"] >= rule.least)
 
 
 def find_secrets(docs: DataFrame, name: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -156,13 +177,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str | None = None
     """The documents with every secret, or run of overlapping ones, replaced by ``mask``; their
     length (n_chars), if they have one, follows."""
     name = free_name(docs, "found")
-
-    def cut(so_far: Column, span: Column) -> Column:
-        gap = F.substring("text", so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= so_far["at"], F.concat(so_far["text"], gap, F.lit(mask))).otherwise(so_far["text"]).alias("text"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda a: F.concat(a["text"], F.substring("text", a["at"] + 1, F.length("text")))
-    masked = F.when(F.size(name) > 0, F.aggregate(name, start, cut, rest)).otherwise(F.col("text"))
+    # Four bytes a character, so that a piece is found without reading what is before it.  The decoder
+    # drops one byte order mark, which is put in front for that.
+    order_mark = F.unhex(F.lit("0000FEFF"))
+
+    def cut(wide: Column) -> Column:
+        piece = lambda a, b: F.decode(F.concat(order_mark, F.substring(wide, 4 * a + 1, 4 * (b - a))), "UTF-32")
+        ends = places(F.col(name), lambda at, span: F.greatest(at, span["end"]))
+        gaps = F.zip_with(name, ends, lambda span, at: F.when(span["start"] >= at, F.concat(piece(at, span["start"]), F.lit(mask))))
+        last = F.array_max(F.transform(name, lambda span: span["end"]))
+        return F.concat(F.array_join(gaps, ""), piece(last, F.length("text")))
+    masked = F.when(F.size(name) > 0, once(F.encode("text", "UTF-32"), cut)).otherwise(F.col("text"))
     out = find_secrets(docs, name).withColumn("text", masked).drop(name)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
