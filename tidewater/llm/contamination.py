@@ -132,7 +132,8 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
+    """The documents that hold no benchmark passage, with all their columns.  Null and wordless texts
+    hold none; repeated rows stay or go together."""
     name = free_name(docs, "found")
     found = find_benchmark(docs, read_table(spark, tables, "benchmark"), name)
     return found.where(F.size(F.col(name)["spans"]) == 0).drop(name)

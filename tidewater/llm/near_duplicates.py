@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import blank_words, free_name, stage
-from tidewater.llm.graph import connected_components
+from tidewater.operators.components import connected_components
 from tidewater.session import read_table
 
 

@@ -206,6 +206,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents whose toxicity score stays under one half, with all their columns."""
+    """The documents whose toxicity score stays under one half, with all their columns.  Null and empty
+    texts are judged by the share of toxic labels alone; repeated rows are judged alike."""
     name = free_name(docs, "toxicity")
     return _scored(spark, docs, tables, name).where(F.col(name)["score"] < 0.5).drop(name)
