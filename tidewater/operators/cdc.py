@@ -7,8 +7,8 @@ the surviving row never depends on partitioning or input order.
 Skew: a single key may hold a large share of all rows.  Top-1-per-key operators
 use ``row_number``/``rank`` filters, which Spark plans with a partial
 ``WindowGroupLimit`` before the shuffle, so a hot key sends at most one row (or
-its tied rows) per map task.  Per-key maxima use partial aggregation, and
-join-backs rely on adaptive execution to split a skewed partition.
+its tied rows) per map task.  Per-key maxima use partial aggregation, and joining
+them back spreads the rows of hot keys (``hot_keys``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .hot_keys import join_facts
+from .key_filter import maybe_in, surely_not_in
+
 
 def newest_first(version: str, tiebreak: Sequence[str] = ()) -> list[Column]:
     """Sort order "newest first": version descending with nulls last, then each
@@ -57,15 +60,12 @@ def flag_latest(df: DataFrame, keys: Sequence[str], version: str, flag: str = "l
     """Add ``flag``: true when the row's version equals its key's greatest version, false
     when smaller, null when the row's version is null.  Null key parts form one group.
 
-    The per-key maximum is a partial aggregation joined back on the key, instead of a
-    whole-partition window that would put a hot key's rows into one task.
+    The per-key maximum is a partial aggregation joined back on the key, so no task has to
+    hold all rows of a hot key.
     """
-    maxima = df.groupBy(*keys).agg(F.max(version).alias("_max_version"))
-    renamed = maxima.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_max_version")
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    joined = df.join(renamed, cond, "inner")
-    return joined.withColumn(flag, F.col(version) == F.col("_max_version")).drop(
-        "_max_version", *[f"_k_{k}" for k in keys])
+    maxima = df.groupBy(*keys).agg(F.max(version).alias("_max_version"), F.count(F.lit(1)).alias("_key_rows"))
+    return (join_facts(df, maxima, keys, "_key_rows").withColumn(flag, F.col(version) == F.col("_max_version"))
+            .drop("_max_version", "_key_rows"))
 
 
 def union_batches(*dfs: DataFrame) -> DataFrame:
@@ -91,14 +91,18 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def upsert_replace(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows replace stored rows with the same key whatever their versions; stored
-    keys absent from ``incoming`` stay.  A key with a null part never matches."""
-    untouched = existing.join(distinct_keys(incoming, keys), list(keys), "left_anti")
-    return union_batches(untouched, incoming)
+    keys absent from ``incoming`` stay.  A key with a null part never matches.
+
+    Only stored rows that may have a key of ``incoming`` are shuffled; for that, the stored
+    side is read twice."""
+    doubtful = maybe_in(existing, incoming, keys).join(distinct_keys(incoming, keys), list(keys), "left_anti")
+    return union_batches(surely_not_in(existing, incoming, keys), doubtful.select(*existing.columns), incoming)
 
 
 def new_keys(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows whose key is not stored; a key with a null part always counts as new."""
-    return incoming.join(distinct_keys(existing, keys), list(keys), "left_anti")
+    """Incoming rows whose key is not stored; a key with a null part always counts as new.
+    Stored rows that cannot have a key of ``incoming`` are left out before the shuffle."""
+    return incoming.join(distinct_keys(maybe_in(existing, incoming, keys), keys), list(keys), "left_anti")
 
 
 def outer_align(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
