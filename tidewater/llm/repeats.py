@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stage, utf8
+from tidewater.operators.hot_keys import join_facts
 from tidewater.session import read_table
 
 #: Length of an anchor in bytes, and of the stretches that long texts are listed in.
@@ -126,8 +127,8 @@ def find_repeats(texts: DataFrame, length: int = 200, group: int = 5000) -> Data
     ``length`` bytes that also start elsewhere in ``texts`` (doc_id, text_hash, text)."""
     listed = _list_anchors(texts, length)
     often = (listed.groupBy("anchor").agg(F.count("*").alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
-             .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike")))
-    seen = stage(listed.join(often, "anchor"), "repeated-anchors")
+             .where("n > 1").select("anchor", "n", (F.col("low") == F.col("high")).alias("alike")))
+    seen = stage(join_facts(listed, often, ["anchor"], "n").drop("n"), "repeated-anchors")
     whole = seen.where("alike").select(*_KEY, F.col("first"), (F.col("last") + length).alias("end"))
 
     # One text stands for all equal stretches around an anchor.
