@@ -80,6 +80,27 @@ def test_totals_follow_changes_once(spark, vocabulary, scratch):
     assert found == {("s", "en"): (1, 3), (None, "en"): (1, 0)}
 
 
+def test_folded_totals_equal_the_sum_of_all_batches(spark, vocabulary, scratch):
+    doc = "struct<source:string,lang:string,text:string>"
+    a, b = ("s", "en", "one two"), ("t", None, "one")
+    totals = token_totals.TokenTotals(spark, f"{scratch}/totals", fold_every=2)
+    batches = [[(None, a), (None, b)], [(None, a)], [(b, None)], [(a, None), (None, b)], [(None, a)]]
+    found = []
+    for i, rows in enumerate(batches):
+        for again in (False, True):  # every batch is sent twice
+            sent = spark.createDataFrame(rows, f"before {doc}, after {doc}")
+            assert totals.apply(f"b{9 - i}", sent, vocabulary, "v1") != again
+        found.append({r.source: (r.documents, r.tokens) for r in totals.totals().collect()})
+    assert found == [{"s": (1, 2), "t": (1, 1)}, {"s": (2, 4), "t": (1, 1)}, {"s": (2, 4)},
+                     {"s": (1, 2), "t": (1, 1)}, {"s": (2, 4), "t": (1, 1)}]
+    total, held, later = totals._state()
+    assert (total, len(held), later) == ("total-000000000004", 4, ["batch-b5"])
+    totals.fold()
+    totals.fold()
+    assert {r.source: (r.documents, r.tokens) for r in totals.totals().collect()} == found[-1]
+    assert totals._state()[2] == []
+
+
 def test_conversations_read_back(spark):
     draw = random.Random(8)
     bits = ["[INST]", " [/INST]", "</s>", " ", "\\", "<", "[\\INST]", "<<SYS>>", "\n<</SYS>>", "[ROLE x] ", "a", "\n", "漢"]
