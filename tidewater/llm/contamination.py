@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,21 +103,34 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, name: str, window: int
     occurrence of a test string, end exclusive) and items (ids, as strings) with occurrences.
 
     ``benchmark`` has item_id and text; an item shorter than ``window`` words is one test string.
-    It is searched in blocks of about ``block_chars`` characters, so its size is no limit.  Null
-    and wordless texts hold nothing; an item without id marks words but is not listed.
+    It is searched in blocks of about ``block_chars`` characters, so its size is no limit: every
+    further block reads the texts again and writes only what it finds.  Null and wordless texts hold
+    nothing; an item without id marks words but is not listed.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
-    out = docs.withColumn(name, F.lit(None).cast(FOUND))
-    for k in range(blocks):
+
+    def search(k: int, text: Column, found: Column) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        shared = spark.sparkContext.broadcast({"strings": test_strings([tuple(r) for r in block], window)})
-        if k:
-            out = stage(out, "benchmark-search")  # one block's test strings in memory at a time
-        out = out.withColumn(name, _search(shared, F.col("text"), F.col(name)))
-    return out
+        return _search(spark.sparkContext.broadcast({"strings": test_strings([tuple(r) for r in block], window)}), text, found)
+
+    nothing = F.lit(None).cast(FOUND)
+    if blocks == 1:
+        return docs.withColumn(name, search(0, F.col("text"), nothing))
+    hits = []
+    for k in range(1, blocks):  # one block's test strings in memory at a time
+        found = docs.select(F.md5("text").alias("_text"), search(k, F.col("text"), nothing).alias("_found"))
+        hits.append(stage(found.where(F.size("_found.spans") > 0).groupBy("_text").agg(F.first("_found").alias("_found")),
+                          "benchmark-hits"))
+    earlier = reduce(DataFrame.union, hits).groupBy("_text").agg(F.struct(
+        F.lit(0).alias("words"), F.flatten(F.collect_list("_found.spans")).alias("spans"),
+        F.flatten(F.collect_list("_found.items")).alias("items")).alias("_found"))
+    digest, same, before = (free_name(docs, stem) for stem in ("text_digest", "hit_digest", "hit_before"))
+    marked = docs.withColumn(digest, F.md5("text"))
+    marked = marked.join(earlier.toDF(same, before), F.col(digest) == F.col(same), "left")
+    return marked.select(*docs.columns, search(0, F.col("text"), F.col(before)).alias(name))
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
