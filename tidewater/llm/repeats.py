@@ -142,9 +142,11 @@ def find_repeats(texts: DataFrame, length: int = 200, group: int = 5000) -> Data
                                            F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("stretches")))
     same = texts["doc_id"].eqNullSafe(wanted["_id"]) & (texts["text_hash"] == wanted["_hash"])
     held = stage(_cut(texts.join(wanted, same).select("text", "stretches"), length), "stretches")
-    shared = (_sorted_repeats(held.where("not crowded"), length).union(_window_repeats(held.where("crowded"), length))
-              .groupBy("anchor", "print").agg(F.flatten(F.collect_list("found")).alias("found")))
-    partly = (mixed.join(shared, ["anchor", "print"]).select(*_KEY, "at", F.explode("found").alias("f"))
+    shared = stage(_sorted_repeats(held.where("not crowded"), length).union(_window_repeats(held.where("crowded"), length))
+                   .groupBy("anchor", "print").agg(F.max("copies").alias("copies"), F.flatten(F.collect_list("found")).alias("found")),
+                   "shared-stretches")
+    placed = join_facts(mixed.select(*_KEY, "anchor", "print", "at"), shared, ["anchor", "print"], "copies")
+    partly = (placed.select(*_KEY, "at", F.explode("found").alias("f"))
               .select(*_KEY, (F.col("at") - F.col("f.before")).alias("first"), (F.col("at") + F.col("f.after")).alias("end")))
     return whole.union(partly).groupBy(*_KEY).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
@@ -166,7 +168,7 @@ def _cut(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "anchor long, print long, copies long, before binary, behind binary, crowded boolean")
 
 
-_FOUND = "anchor long, print long, found array<struct<before:int,after:int>>"
+_FOUND = "anchor long, print long, copies long, found array<struct<before:int,after:int>>"
 
 
 def _sorted_repeats(held: DataFrame, length: int) -> DataFrame:
@@ -176,7 +178,7 @@ def _sorted_repeats(held: DataFrame, length: int) -> DataFrame:
         for (anchor, mark, copies, left, right), found in zip(rows, repeats(lefts, rights, length)):
             found = [(len(left), len(right))] if copies > 1 else found
             if found:
-                yield anchor, mark, [{"before": a, "after": b} for a, b in set(found)]
+                yield anchor, mark, copies, [{"before": a, "after": b} for a, b in set(found)]
 
     def run(batches):
         rows, out = [], []
@@ -193,9 +195,9 @@ def _sorted_repeats(held: DataFrame, length: int) -> DataFrame:
 
 
 def _found_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("before", pa.int32()), ("after", pa.int32())]))]
-    columns = zip(*rows) if rows else ([], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["anchor", "print", "found"])
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("before", pa.int32()), ("after", pa.int32())]))]
+    columns = zip(*rows) if rows else ([], [], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["anchor", "print", "copies", "found"])
 
 
 def _window_repeats(held: DataFrame, length: int) -> DataFrame:
@@ -214,7 +216,7 @@ def _window_repeats(held: DataFrame, length: int) -> DataFrame:
     rows = held.drop("crowded").mapInArrow(run, "anchor long, print long, copies long, before long, window binary")
     often = rows.groupBy("anchor", "before", "window").agg(F.sum("copies").alias("times")).where("times > 1")
     return (rows.join(often, ["anchor", "before", "window"])
-            .select("anchor", "print", F.array(F.struct(F.col("before").cast("int").alias("before"),
+            .select("anchor", "print", "copies", F.array(F.struct(F.col("before").cast("int").alias("before"),
                                                         (length - F.col("before")).cast("int").alias("after"))).alias("found")))
 
 
