@@ -137,3 +137,28 @@ def test_stock_jobs(spark, folder):
                 bad.add((f["file_id"], n, len(rec)))
     assert Counter(tuple(r) for r in stock.stock_csv_to_table(spark, folder).collect()) == Counter(rows)
     assert {tuple(r) for r in stock.stock_malformed_lines(spark, folder).collect()} == bad
+
+
+def test_a_repeated_stock_load_adds_nothing(spark, folder, scratch, monkeypatch):
+    table, write = os.path.join(scratch, "stock"), stock.write_load
+
+    def fail_on_rows(rows, load, path):
+        if not path.endswith("_quarantine"):
+            raise OSError("made-up failure")
+        write(rows, load, path)
+
+    monkeypatch.setattr(stock, "write_load", fail_on_rows)
+    with pytest.raises(OSError):
+        stock.stock_csv_to_table(spark, folder, table)
+    monkeypatch.setattr(stock, "write_load", write)
+    once = stock.stock_csv_to_table(spark, folder, table).count()
+    assert stock.stock_csv_to_table(spark, folder, table).count() == once
+    malformed = stock.stock_malformed_lines(spark, folder).count()
+    assert spark.read.parquet(f"{table}_quarantine").count() == malformed
+
+
+def test_no_stock_files_make_an_empty_table(spark, scratch):
+    none = spark.createDataFrame([], "file_id string, file_name string, landed_at timestamp, content string")
+    none.write.parquet(os.path.join(scratch, "stock_files.parquet"))
+    assert stock.stock_csv_to_table(spark, scratch).columns == ["sku", "warehouse", "qty", "unit_cost", "note"]
+    assert stock.stock_csv_to_table(spark, scratch).count() == 0

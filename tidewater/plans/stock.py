@@ -8,8 +8,11 @@ padded with null and extra fields ignored when appended.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session import read_table, scratch_path
 from ..sinks.files import append_table
@@ -35,18 +38,28 @@ def csv_to_table(spark: SparkSession, paths, table_path: str, names=STOCK_COLUMN
     table at ``table_path`` as snappy Parquet, creating it when missing; every value
     stays text.  Returns the table."""
     from ..sources.files import scan_csv_headerless
-    append_table(scan_csv_headerless(spark, paths, names=list(names)), table_path)
-    return spark.read.parquet(table_path)
+    write_load(scan_csv_headerless(spark, paths, names=list(names)), uuid.uuid4().hex, table_path)
+    return _stored(spark, table_path, names)
 
 
 def stock_csv_to_table(spark: SparkSession, tables: str, table_path: str | None = None) -> DataFrame:
     """Append every landed stock file's records to the stock table (created when missing)
-    and quarantine malformed records beside it; returns the table."""
+    and quarantine malformed records beside it; returns the table.
+
+    A load is named by the files it holds, so repeating one that stopped midway replaces what
+    it had written, in both outputs."""
     files = read_table(spark, tables, FILES)
     target = table_path or scratch_path(spark, "stock")
-    append_table(stock_rows(files), target)
-    append_table(malformed_records(files), f"{target}_quarantine")
-    return spark.read.parquet(target)
+    load = "-".join(map(str, files.agg(
+        F.count("*"), F.coalesce(F.sum(F.xxhash64("file_id", "landed_at").cast("decimal(38,0)")), F.lit(0))).first()))
+    write_load(malformed_records(files), load, f"{target}_quarantine")
+    write_load(stock_rows(files), load, target)
+    return _stored(spark, target, STOCK_COLUMNS)
+
+
+def _stored(spark: SparkSession, table_path: str, names) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.schema(schema).parquet(table_path).select(*names)
 
 
 def stock_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,17 +70,21 @@ def stock_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{target}_quarantine")
 
 
-def append_stock_batch(files: DataFrame, batch_id: str, table_path: str) -> None:
-    """Append one micro-batch of landed stock files exactly once.
+def write_load(rows: DataFrame, load: str, table_path: str) -> None:
+    """Append the rows of one load exactly once.
 
-    Each micro-batch writes its own ``load_batch`` partition with dynamic overwrite, so
-    a replayed batch replaces its own rows instead of appending them twice.
+    Each load writes its own ``load_batch`` partition with dynamic overwrite, so a repeated
+    load replaces its own rows instead of appending them twice.
     """
-    rows = stock_rows(files).withColumn("load_batch", F.lit(str(batch_id)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.withColumn("load_batch", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("load_batch").parquet(table_path))
 
 
+def append_stock_batch(files: DataFrame, batch_id: str, table_path: str) -> None:
+    """Append one micro-batch of landed stock files exactly once."""
+    write_load(stock_rows(files), str(batch_id), table_path)
+
+
 def stock_stream_append(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                         file_glob: str | None = None, archive_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
