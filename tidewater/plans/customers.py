@@ -239,12 +239,12 @@ def customer_incremental(spark: SparkSession, landing: str, table_path: str, che
                          archive_dir: str | None = None, now: datetime = LOAD_TIME,
                          max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Load every landed customer-file table in folder ``landing`` (files matching
-    ``file_glob``) not loaded before, in order,
+    ``file_glob``, or the part files of the table folder it names) not loaded before, in order,
     into the versioned customer table at ``table_path``; returns the current table."""
     from ..sinks.versioned import VersionedTable
-    from ..streaming.landing import ingest_available
+    from ..streaming.landing import ingest_available, landed_source
     table = VersionedTable(spark, table_path)
-    options = {"pathGlobFilter": file_glob} if file_glob else {}
+    landing, options = landed_source(spark, landing, file_glob)
     schema = spark.read.options(**options).parquet(landing).schema
     ingest_available(spark, landing, schema, lambda df, bid: load_customer_batch(df, table, bid, now),
                      checkpoint, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir,
