@@ -1,8 +1,10 @@
 """Streams over tables that are stored as a folder of part files instead of as one file."""
 
+import json
 from datetime import datetime, timezone
 
 from tidewater.plans import customers
+from tidewater.streaming import products as streaming
 
 
 def at(day):
@@ -37,3 +39,28 @@ def test_customer_load_reads_every_part_once_in_landing_order(spark, scratch):
     add_parts(spark, [(3, "c.csv", at(3), "customer_id,customer_name\n3,Cy C\n")], FILES, f"{scratch}/customer_files.parquet")
     assert load() == {**loaded, "3": ("Cy C", datetime(2024, 7, 3))}
     assert load() == {**loaded, "3": ("Cy C", datetime(2024, 7, 3))}
+
+
+FEED = "doc_id long, source_file string, landed_at timestamp, body string"
+
+
+def document(number, day, *products):
+    return number, f"{number}.json", at(day), json.dumps({"products": list(products)})
+
+
+def test_first_seen_counts_every_part_and_late_documents(spark, scratch):
+    feed = f"{scratch}/product_feed.parquet"
+    add_parts(spark, [document(2, 2, {"id": "a", "category": "Toys"}, {"id": "b", "category": "Toys"}),
+                      document(1, 1, {"id": "a", "category": "Beauty"})], FEED, feed)
+    assert {tuple(r) for r in streaming.first_seen_products(spark, scratch).collect()} == {
+        ("a", 1, datetime(2024, 1, 1, 5), "Beauty"), ("b", 2, datetime(2024, 1, 2, 5), "Toys")}
+
+    def seen():
+        table = streaming.first_seen_stream(spark, scratch, f"{scratch}/table", f"{scratch}/checkpoint",
+                                            file_glob="product_feed.parquet")
+        return {r["id"]: (r["first_doc_id"], r["first_category"]) for r in table.collect()}
+
+    assert seen() == {"a": (1, "Beauty"), "b": (2, "Toys")}
+    add_parts(spark, [document(3, 1, {"id": "b", "category": "Beauty"}, {"id": "c", "category": "Toys"})], FEED, feed)
+    assert seen() == {"a": (1, "Beauty"), "b": (3, "Beauty"), "c": (3, "Toys")}
+    assert seen() == {"a": (1, "Beauty"), "b": (3, "Beauty"), "c": (3, "Toys")}

@@ -27,7 +27,7 @@ from ..sources.feed import FLAT_FIELDS, feed_entries, product_struct, stage_entr
 from ..plans.catalog import (CLEANSED_COLUMNS, cleanse, declared_attribute_map, key_frame, publish_category_tables,
                              table_column_names, write_batch_ratings)
 from ..plans.products import FEED, META, PRODUCT_KEY, newest
-from .landing import ingest_available
+from .landing import ingest_available, landed_source
 
 STORE_COLUMNS = (*FLAT_FIELDS, "landed_at", "doc_id", "pos")
 # Parts a store may hold before a batch compacts them into one.
@@ -189,7 +189,7 @@ def first_seen_stream(spark: SparkSession, landing: str, table_path: str, checkp
     in checkpointed state; each micro-batch's updated ids are merged into the table
     with the same minimum, so late documents, restarts and replays are harmless.
     """
-    options = {"pathGlobFilter": file_glob} if file_glob else {}
+    landing, options = landed_source(spark, landing, file_glob)
     schema = spark.read.options(**options).parquet(landing).schema
     reader = spark.readStream.format("parquet").schema(schema).options(**options)
     if max_files_per_trigger:
