@@ -64,3 +64,31 @@ def test_first_seen_counts_every_part_and_late_documents(spark, scratch):
     add_parts(spark, [document(3, 1, {"id": "b", "category": "Beauty"}, {"id": "c", "category": "Toys"})], FEED, feed)
     assert seen() == {"a": (1, "Beauty"), "b": (3, "Beauty"), "c": (3, "Toys")}
     assert seen() == {"a": (1, "Beauty"), "b": (3, "Beauty"), "c": (3, "Toys")}
+
+
+def test_feed_ingest_applies_each_document_of_every_part_once(spark, scratch):
+    meta = json.dumps({"Toys": {"attributes": {"Type": ""}}})
+    spark.createDataFrame([(1, at(1), meta)], "meta_id long, published_at timestamp, body string").write.parquet(
+        f"{scratch}/category_meta.parquet")
+
+    def toy(key, version, title):
+        return {"id": key, "category": "Toys", "ProcessedTimestamp": version, "isCategoryValid": True, "title": title}
+
+    feed = f"{scratch}/product_feed.parquet"
+    add_parts(spark, [document(2, 2, toy("a", "2024-01-02", "new"), toy("b", "2024-01-02", "b")),
+                      document(1, 1, toy("a", "2024-01-01", "old"))], FEED, feed)
+    titles = lambda table: sorted((r["id"], r["title"]) for r in table.collect())
+    assert titles(streaming.product_feed_stream_ingest(spark, scratch)) == [("a", "new"), ("b", "b")]
+
+    def ingest():
+        return titles(streaming.feed_stream_ingest(
+            spark, scratch, spark.read.parquet(f"{scratch}/category_meta.parquet"), f"{scratch}/store",
+            f"{scratch}/checkpoint", file_glob="product_feed.parquet", publish_to=f"{scratch}/published"))
+
+    assert ingest() == [("a", "new"), ("b", "b")]
+    # The second document lands again in a later part, beside a new one.
+    add_parts(spark, [document(2, 2, toy("a", "2024-01-02", "new"), toy("b", "2024-01-02", "b")),
+                      document(3, 3, toy("b", "2024-01-03", "b3"))], FEED, feed)
+    assert ingest() == [("a", "new"), ("b", "b3")]
+    ratings = spark.read.option("header", True).csv(f"{scratch}/store/ratings")
+    assert sorted(r["id"] for r in ratings.collect()) == ["a", "a", "b", "b"]
