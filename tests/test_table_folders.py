@@ -3,7 +3,7 @@
 import json
 from datetime import datetime, timezone
 
-from tidewater.plans import customers
+from tidewater.plans import customers, stock
 from tidewater.streaming import products as streaming
 
 
@@ -92,3 +92,20 @@ def test_feed_ingest_applies_each_document_of_every_part_once(spark, scratch):
     assert ingest() == [("a", "new"), ("b", "b3")]
     ratings = spark.read.option("header", True).csv(f"{scratch}/store/ratings")
     assert sorted(r["id"] for r in ratings.collect()) == ["a", "a", "b", "b"]
+
+
+def test_stock_append_reads_every_part_once(spark, scratch):
+    table = f"{scratch}/stock_files.parquet"
+    add_parts(spark, [(1, "a.csv", at(1), "s1,W1,5,1.50,x\ns1,W1,5,1.50,x\n"), (2, "b.csv", at(2), "s2,W1,7\n")], FILES, table)
+    rows = [("s1", "W1", "5", "1.50", "x"), ("s1", "W1", "5", "1.50", "x"), ("s2", "W1", "7", None, None)]
+    assert sorted(tuple(r) for r in stock.stock_files_stream_append(spark, scratch).collect()) == rows
+
+    def append():
+        stored = stock.stock_stream_append(spark, scratch, f"{scratch}/stock", f"{scratch}/checkpoint",
+                                           file_glob="stock_files.parquet")
+        return sorted(tuple(r) for r in stored.select(*stock.STOCK_COLUMNS).collect())
+
+    assert append() == rows
+    add_parts(spark, [(3, "c.csv", at(3), "s3,W2,1,2,y\n")], FILES, table)
+    assert append() == [*rows, ("s3", "W2", "1", "2", "y")]
+    assert append() == [*rows, ("s3", "W2", "1", "2", "y")]
